@@ -23,3 +23,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+from rivulet.plans import ads, contracts, telemetry
+
+MORE = [
+    (telemetry.telemetry_quality_metrics, telemetry.TELEMETRY_QUALITY_METRICS_SQL),
+    (telemetry.telemetry_daily_device_counts, telemetry.TELEMETRY_DAILY_DEVICE_COUNTS_SQL),
+    (contracts.contracts_annual_by_type, contracts.CONTRACTS_ANNUAL_BY_TYPE_SQL),
+    (ads.ad_click_through_daily, ads.AD_CLICK_THROUGH_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)
