@@ -77,3 +77,23 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_external_table(spark: SparkSession, name: str, fmt: str, location: str,
+                          schema: str, options: dict[str, str] | None = None) -> None:
+    """Declare table ``name`` over the files in ``location`` with a fixed schema.
+
+    Inserts into the table add new files to that folder.
+    """
+    ddl = f"CREATE TABLE {quote(name)} ({schema}) USING {fmt}"
+    if options:
+        ddl += " OPTIONS (" + ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in options.items()) + ")"
+    ddl += f" LOCATION '{location}'"
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    spark.sql(ddl)
+
+
+def insert_values(spark: SparkSession, name: str, values_sql: str, columns: list[str] | None = None) -> None:
+    """Append literal rows (``VALUES`` text) to table ``name``; omitted columns are NULL."""
+    cols = f" ({', '.join(quote(c) for c in columns)})" if columns else ""
+    spark.sql(f"INSERT INTO {quote(name)}{cols} VALUES {values_sql}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,11 +50,21 @@ def read_csv_strict(spark: SparkSession, path: str | Sequence[str], schema: str
 
 def read_files(spark: SparkSession, path: str | Sequence[str], fmt: str,
                options: Mapping[str, object] | None = None,
-               schema: str | StructType | None = None) -> DataFrame:
+               schema: str | StructType | None = None,
+               empty_schema: str | None = None) -> DataFrame:
     """Read files in the format named by ``fmt`` with reader ``options``.
 
-    ``avro`` maps to the built-in Avro file format class.
+    ``avro`` maps to the built-in Avro file format class.  When ``path`` does
+    not exist and ``empty_schema`` is given, the result is an empty frame of
+    that schema instead of an error.
     """
+    if empty_schema is not None:
+        try:
+            return read_files(spark, path, fmt, options, schema)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            return spark.createDataFrame([], empty_schema)
     reader = spark.read.format(AVRO_FORMAT if fmt == "avro" else fmt)
     if options:
         reader = reader.options(**{k: _opt(v) for k, v in options.items()})
