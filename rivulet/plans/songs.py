@@ -56,10 +56,3 @@ def songs_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_songs(spark, raw, root)
     return prepare_songs(spark, raw, root)
 
-
-SONGS_RAW_SQL = "SELECT * FROM songs"
-
-SONGS_DJ_LIST_SQL = """
-SELECT artist_name, title, tempo FROM songs
-WHERE time_signature = 4 AND tempo BETWEEN 100 AND 140
-"""

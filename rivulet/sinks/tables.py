@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,7 +51,13 @@ def point_table(spark: SparkSession, name: str, path: str, *, fmt: str = "parque
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(ddl)
     if partition_by:
-        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+        try:
+            spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+        except AnalysisException as e:
+            # A folder written by a streaming query is listed through its
+            # commit log; its partitions are not tracked in the catalog.
+            if "NOT_A_PARTITIONED_TABLE" not in str(e):
+                raise
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, table_root: str, *,
