@@ -18,8 +18,9 @@ Plan shape: duplicates and conflicts are resolved by one aggregation on
 ``(keys, sequence)`` (partial aggregation makes replays cheap and spreads a
 hot key over its many sequence values).  Type 1 then needs one more
 aggregation on the keys (``max_by``, again with map-side partial results).
-Type 2 needs the next change per key, computed with a window partitioned by
-key.
+Type 2 needs the next change per key; it is found within range partitions
+of ``(keys, sequence)`` so one very active key is split over many tasks
+(``next_in_key_order``).
 """
 
 from __future__ import annotations
@@ -121,9 +122,33 @@ def _scd1(dc: DataFrame, keys: list[str], seq: str, payload: list[str], *, has_t
     return latest.where(~F.col(_DEL)).select(*keys, *payload)
 
 
+def next_in_key_order(df: DataFrame, keys: Sequence[str], seq: str, out: str) -> DataFrame:
+    """Add ``out``: the next ``seq`` of the same key (NULL for the last).
+
+    A plain window partitioned by key would put a very active key in one
+    task.  Instead rows are range-partitioned on ``(keys, seq)`` (a busy key
+    spans several partitions), the successor is found within each
+    ``(partition, key)``, and the last row of each such group takes the
+    first sequence of the same key in its next partition.  That fix-up table
+    has one row per partition and key.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, seq).withColumn("_pid", F.spark_partition_id())
+    inner = Window.partitionBy("_pid", *keys).orderBy(seq)
+    with_lead = ranged.withColumn("_lead", F.lead(seq).over(inner))
+    firsts = ranged.groupBy("_pid", *keys).agg(F.min(seq).alias("_first"))
+    bridges = (firsts.withColumn("_bridge", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_pid")))
+               .select(F.col("_pid").alias("_bpid"), *[F.col(k).alias(f"_b_{k}") for k in keys], "_bridge"))
+    cond = F.col("_pid") == F.col("_bpid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+    joined = with_lead.join(bridges, cond, "left")
+    return (joined.withColumn(out, F.coalesce("_lead", "_bridge"))
+            .drop("_pid", "_lead", "_bridge", "_bpid", *[f"_b_{k}" for k in keys]))
+
+
 def _scd2(dc: DataFrame, keys: list[str], seq: str, payload: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(seq)
-    return (dc.withColumn(END_AT, F.lead(seq).over(w))
+    return (next_in_key_order(dc, keys, seq, END_AT)
             .where(~F.col(_DEL))
             .select(*keys, *payload, F.col(seq).alias(START_AT), END_AT))
 

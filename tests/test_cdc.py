@@ -92,3 +92,29 @@ def test_batch_metrics_truncate_removes_everyone(spark):
     got = scd1_batch_metrics(df, ["userId"], "sequenceNum", "batch", ["name", "city"],
                              delete_when="operation = 'DELETE'", truncate_when="operation = 'TRUNCATE'")
     assert rows(got) == [(1, 2, 0), (2, 2, 0), (3, 1, 1), (4, 0, 0), (5, 0, 3)]
+
+
+def test_type2_with_one_dominant_key_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for s in rng.sample(range(1, 100_000), 3000):
+        rows.append((7, f"n{s}", "c", "DELETE" if s % 13 == 0 else "UPDATE", s, 1))
+    for k in range(50):
+        for s in rng.sample(range(1, 100_000), 5):
+            rows.append((1000 + k, "x", None, "INSERT", s, 1))
+    rows += rows[:40]  # replayed changes
+    got = apply_changes(feed(spark, rows), ["userId"], "sequenceNum", scd_type=2, **ARGS)
+    by_key = {}
+    for k, n, c, op, s, _ in set(rows):
+        by_key.setdefault(k, []).append((s, op, n, c))
+    want = []
+    for k, changes in by_key.items():
+        changes.sort()
+        for i, (s, op, n, c) in enumerate(changes):
+            if op != "DELETE":
+                want.append((k, n, c, s, changes[i + 1][0] if i + 1 < len(changes) else None))
+    assert rows_sorted(got) == sorted(want, key=str)
+
+
+def rows_sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
