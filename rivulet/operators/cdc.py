@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpoint_root
+
 START_AT = "__START_AT"
 MAX_BROADCAST_TRUNCATES = 100_000
 END_AT = "__END_AT"
@@ -131,9 +133,17 @@ def next_in_key_order(df: DataFrame, keys: Sequence[str], seq: str, out: str) ->
     ``(partition, key)``, and the last row of each such group takes the
     first sequence of the same key in its next partition.  That fix-up table
     has one row per partition and key.
+
+    The partitioned rows are checkpointed (into ``spark.checkpoint.dir``) so
+    that both uses read identical partition numbers: recomputing the range
+    shuffle separately for each use could coalesce partitions differently.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, seq).withColumn("_pid", F.spark_partition_id())
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys, seq)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     inner = Window.partitionBy("_pid", *keys).orderBy(seq)
     with_lead = ranged.withColumn("_lead", F.lead(seq).over(inner))
     firsts = ranged.groupBy("_pid", *keys).agg(F.min(seq).alias("_first"))
