@@ -130,10 +130,10 @@ o AS (SELECT *, operation <> 'DELETE' AND (prev_op IS NULL OR prev_op = 'DELETE'
 v AS (SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END)
                 OVER (PARTITION BY userId ORDER BY sequenceNum) AS version FROM o)
 SELECT userId,
-       arg_max(name, sequenceNum) AS name,
-       arg_min(city, sequenceNum) AS city,
+       arg_max_null(name, sequenceNum) AS name,
+       arg_min_null(city, sequenceNum) AS city,
        min(sequenceNum) AS __START_AT,
-       arg_max(next_seq, sequenceNum) AS __END_AT
+       arg_max_null(next_seq, sequenceNum) AS __END_AT
 FROM v WHERE operation <> 'DELETE' AND version > 0
 GROUP BY userId, version
 """
@@ -152,11 +152,11 @@ cur AS (SELECT bp.b, st.userId, st.name, st.city FROM bp JOIN st ON st.b = bp.b)
 prev AS (SELECT bp.b, st.userId, st.name, st.city FROM bp JOIN st ON st.b = bp.p)
 SELECT CAST(bp.b AS INTEGER) AS batch_id,
   CAST((SELECT count(*) FROM cur WHERE cur.b = bp.b AND NOT EXISTS (
-      SELECT 1 FROM prev WHERE prev.b = bp.b AND prev.userId = cur.userId
+      SELECT 1 FROM prev WHERE prev.b = bp.b AND prev.userId IS NOT DISTINCT FROM cur.userId
         AND prev.name IS NOT DISTINCT FROM cur.name
         AND prev.city IS NOT DISTINCT FROM cur.city)) AS BIGINT) AS num_upserted_rows,
   CAST((SELECT count(*) FROM prev WHERE prev.b = bp.b AND NOT EXISTS (
-      SELECT 1 FROM cur WHERE cur.b = bp.b AND cur.userId = prev.userId)) AS BIGINT) AS num_deleted_rows
+      SELECT 1 FROM cur WHERE cur.b = bp.b AND cur.userId IS NOT DISTINCT FROM prev.userId)) AS BIGINT) AS num_deleted_rows
 FROM bp
 """
 

@@ -37,3 +37,12 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_more_jobs_match_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", CASES + MORE, ids=[c[0].__name__ for c in CASES + MORE])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    """The same over small tables with NULLs, repeated rows and repeated keys."""
+    from tests.oracle import tables_dir
+
+    odd = tables_dir("odd")
+    assert_same(job(spark, odd), sql, odd)
