@@ -10,12 +10,31 @@ with very many neighbours.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.staging import written
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of the nodes 0 to n - 1, the smallest one that the links (a, b) lead to.
+
+    Tasks use it to pass on one link a node instead of all that they found.
+    """
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        lower = root.copy()
+        np.minimum.at(lower, root[a], low)
+        np.minimum.at(lower, root[b], low)
+        while (lower[lower] != lower).any():
+            lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
 def _smallest_known(links: DataFrame) -> DataFrame:
     return written(links.groupBy("a").agg(F.min("b").alias("smallest")).withColumnRenamed("a", "node"), "smallest")
 

@@ -10,8 +10,8 @@ bits go to the same task, so only one row is shuffled for each such prefix, and
 the receiving task writes out the variants that begin with it. The number of
 prefix bits follows from the fullest prefix, which keeps groups small when many
 fingerprints lie close together. Equal fingerprints are one node of the search,
-and in a group of fingerprints with a common variant a chain of links replaces
-all pairs; whether two are close enough is checked for every link.
+and fingerprints that share a variant are chained instead of paired; the distance
+is checked for every link of a chain. A task passes on one link a fingerprint.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.components import components
+from rivulet.llm.components import components, local_roots
 from rivulet.llm.staging import written
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
@@ -69,8 +69,8 @@ def masks(bits: int, radius: int) -> np.ndarray:
                     np.uint64)
 
 
-def _links_in_prefix(prints: np.ndarray, prefix: int, bits: int, flips: list[np.ndarray]) -> np.ndarray:
-    """Chains of links between fingerprints with a common variant that begins with ``prefix``.
+def _links_in_prefix(prints: np.ndarray, prefix: int, bits: int, flips: list[np.ndarray], max_distance: int) -> np.ndarray:
+    """Links that connect the fingerprints with a common variant that begins with ``prefix``.
 
     ``flips[d]`` holds the changes left to the other bits of a fingerprint whose
     own prefix is ``d`` bits away.
@@ -87,8 +87,11 @@ def _links_in_prefix(prints: np.ndarray, prefix: int, bits: int, flips: list[np.
     order = np.argsort(variants, kind="stable")
     variants, owners = variants[order], owners[order]
     met = np.flatnonzero(variants[1:] == variants[:-1])
-    pairs = np.unique(np.minimum(owners[met], owners[met + 1]) * len(prints) + np.maximum(owners[met], owners[met + 1]))
-    return prints[np.stack(np.divmod(pairs, len(prints)), axis=1)]
+    a, b = np.divmod(np.unique(owners[met] * len(prints) + owners[met + 1]), len(prints))
+    near = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
+    root = local_roots(a[near], b[near], len(prints))
+    linked = np.flatnonzero(root != np.arange(len(prints)))
+    return np.stack([prints[linked], prints[root[linked]]], axis=1)
 
 
 def close_links(prints: DataFrame, max_distance: int, prefix_rows: int = 2000) -> DataFrame:
@@ -110,8 +113,7 @@ def close_links(prints: DataFrame, max_distance: int, prefix_rows: int = 2000) -
     flips = [masks(BITS - bits, radius - distance) for distance in range(radius + 1)]
 
     def linked(key: tuple, rows: pa.Table) -> pa.Table:
-        found = _links_in_prefix(np.sort(rows.column("simhash").to_numpy().view(np.uint64)), key[0].as_py(), bits, flips)
-        found = found[np.bitwise_count(found[:, 0] ^ found[:, 1]) <= max_distance]
+        found = _links_in_prefix(np.sort(rows.column("simhash").to_numpy().view(np.uint64)), key[0].as_py(), bits, flips, max_distance)
         return pa.table({"a": found[:, 0].copy().view(np.int64), "b": found[:, 1].copy().view(np.int64)})
 
     return spread.groupBy("head").applyInArrow(linked, "a bigint, b bigint")
