@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, language_id, mixture_packing, quality_voting, simhash_dedup, url_filter
+from rivulet.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixture_packing, quality_voting,
+                         simhash_dedup, unit_dedup, url_filter)
 
 #: Which hosts and paths of the crawl to take.
 URL_RULES = [
@@ -44,7 +45,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
     documents = table(spark, tables_dir, "documents")
     model = quality_model(documents, table(spark, tables_dir, "labels"))
-    return quality_voting.score_quality(documents, model).select(
+    score = quality_voting.quality_score(spark, model)
+    return documents.select("doc_id", score(F.col("text").cast("string")).alias("score")).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -78,3 +80,22 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the URL lists allow or block every page, and by which rule."""
     return url_filter.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies every embedding has, and which one of them stays."""
+    return embedding_dedup.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts without the lines that stand earlier in the corpus, and where those were."""
+    return _kept(unit_dedup.without_repeated_units(table(spark, tables_dir, "documents")))
+
+
+def documents_without_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts without the lines of which a near copy stands earlier in the corpus, and where those were."""
+    return _kept(line_dedup.without_near_copies(table(spark, tables_dir, "documents")))
+
+
+def _kept(documents: DataFrame) -> DataFrame:
+    return documents.select("document.doc_id", F.col("kept_text").alias("text"), F.size("removed").alias("n_removed"), "removed")

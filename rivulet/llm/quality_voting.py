@@ -10,13 +10,14 @@ ones are weighted by their similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COLUMNS = 4096
@@ -114,23 +115,19 @@ def vote(model: Neighbours, texts: list[str | None], neighbours: int) -> np.ndar
     return np.where(total > 0, (weights * model.labels[nearest]).sum(1) / np.maximum(total, 1e-300), model.prior)
 
 
-def score_quality(documents: DataFrame, model: Neighbours, neighbours: int = 15, id_col: str = "doc_id") -> DataFrame:
-    """The id and ``score`` of every row, from the text alone.
+def quality_score(spark: SparkSession, model: Neighbours, neighbours: int = 15) -> Callable[[Column], Column]:
+    """A function from a text column to its score between 0 and 1.
 
     Texts that are null, empty or resemble no labelled document get the share of
-    label 1 among all labels. Repeated rows are scored each; an empty table has
-    no scores. Only the id and the text are read.
+    label 1 among all labels.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-    kind = documents.schema[id_col].dataType.simpleString()
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fitted = Neighbours(*shared.value)
-        for whole in batches:
-            for first in range(0, len(whole), _BLOCK):
-                batch = whole.slice(first, _BLOCK)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(vote(fitted, batch.column(1).to_pylist(), neighbours), pa.float64())],
-                    names=[id_col, "score"])
-
-    return documents.select(id_col, F.col("text").cast("string")).mapInArrow(scored, f"`{id_col}` {kind}, score double")
+        for texts in batches:
+            blocks = (texts.iloc[first:first + _BLOCK].tolist() for first in range(0, len(texts), _BLOCK))
+            yield pd.Series(np.concatenate([vote(fitted, block, neighbours) for block in blocks] or [np.empty(0)]))
+
+    return score
