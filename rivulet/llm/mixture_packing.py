@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.staging import written
-from rivulet.llm.tokens import WordCachedTokenizer
+from rivulet.llm.tokens import RankTokenizer
 
 PIECES = ("source string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
@@ -41,13 +41,14 @@ def tokenised(documents: DataFrame, rank_file: str, end_id: int, special: dict[s
     kind = documents.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(rank_file, special)
+        tokenizer = RankTokenizer(rank_file, special)
         end = np.asarray([end_id], tokenizer.dtype).tobytes()
         task, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
             ids, counts, before = [], [], []
-            for source, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                ids.append(tokenizer.encode(text.as_py()) + end)
+            texts = (t.as_py() for t in batch.column(2))
+            for source, encoded in zip(batch.column(1).to_pylist(), map(tokenizer.encode, texts), strict=True):
+                ids.append(encoded + end)
                 counts.append(len(ids[-1]) // tokenizer.dtype.itemsize)
                 before.append(queued.get(source, 0))
                 queued[source] = before[-1] + counts[-1]
@@ -134,7 +135,7 @@ def pack_mixture(documents: DataFrame, rank_file: str, window: int = 1024, end_i
     if window & (window - 1):
         raise ValueError("the window must be a power of two")
     queue = written(tokenised(documents, rank_file, end_id, special, id_col), "tokenised")
-    wide = WordCachedTokenizer(rank_file, special).dtype
+    wide = RankTokenizer(rank_file, special).dtype
     total = queue.agg(F.sum("n_tokens")).first()[0] or 0
     parts = max(1, round(total / part_tokens))
 

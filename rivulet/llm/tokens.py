@@ -1,53 +1,28 @@
-"""Token ids of a public byte-level BPE vocabulary, with words encoded once.
+"""Token ids of a public byte-level BPE vocabulary, given as a rank file.
 
-The rank file holds one base64 token and its id a line. Text is split before
-every space that a non-space character follows; the vocabulary's split pattern
-always has a boundary there, so the ids of the parts add up to the ids of the
-text. Parts repeat, so a worker keeps the ids of those it has seen, up to a
-bounded number.
+The file holds one base64 token and its id a line.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
 import tiktoken
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: A space that belongs to a longer run of white space, or ends the text.
-_SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
 
-class WordCachedTokenizer(dict):
-    """Maps a word with its leading space to its ids as little-endian bytes (2 or 4 an id)."""
+class RankTokenizer:
+    """Encodes texts to ids packed as little-endian numbers of ``dtype`` (2 or 4 bytes)."""
 
-    def __init__(self, rank_file: str, special: dict[str, int] | None = None, max_words: int = 300_000) -> None:
-        super().__init__()
+    def __init__(self, rank_file: str, special: dict[str, int] | None = None) -> None:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         special = special or {}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._max_words = max_words
         self.dtype = np.dtype("<u2" if max([*ranks.values(), *special.values()]) < 1 << 16 else "<u4")
 
-    def _plain(self, text: str) -> bytes:
-        return np.asarray(self._encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._plain(" " + word)
-        if len(self) >= self._max_words:
-            self.clear()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
-
     def encode(self, text: str | None) -> bytes:
-        """The ids of ``text``, packed; null is empty."""
-        if not text:
-            return b""
-        if _SPACE_RUN.search(text):
-            return self._plain(text)
-        first, *words = text.split(" ")
-        return self._plain(first) + b"".join(map(self.__getitem__, words))
+        """The ids of ``text``; null is empty."""
+        return self._encoding.encode_to_numpy(text or "", allowed_special="all").astype(self.dtype).tobytes()
