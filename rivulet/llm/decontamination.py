@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
@@ -55,19 +56,22 @@ class PassageIndex:
             self.automaton.add_word(pattern, (len(pattern), tuple(sorted(ids))))
         if owners:
             self.automaton.make_automaton()
-        self.empty = not owners
+        # A match needs this many known words in a row; the automaton skips all else.
+        shortest = min(map(len, owners), default=0)
+        self._candidates = re.compile(f"[^{_OTHER}]{{{shortest},}}") if owners else None
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, hit runs of words [first, end) without overlap, and the items found."""
         found = words(text)
         runs: list[tuple[int, int]] = []
         items: set[str] = set()
-        if self.empty or not found:
+        if self._candidates is None:
             return len(found), runs, items
-        get = self.vocabulary.get
-        for last, (length, ids) in self.automaton.iter("".join([get(w, _OTHER) for w in found])):
-            runs.append((last + 1 - length, last + 1))
-            items.update(ids)
+        coded = "".join(map(self.vocabulary.get, found, repeat(_OTHER)))
+        for stretch in self._candidates.finditer(coded):
+            for last, (length, ids) in self.automaton.iter(coded, *stretch.span()):
+                runs.append((last + 1 - length, last + 1))
+                items.update(ids)
         return len(found), merge_spans(runs), items
 
 
