@@ -26,6 +26,14 @@ def epoch_millis_to_timestamp(ms: str | Column) -> Column:
     return F.timestamp_seconds(F.floor(col(ms) / 1000))
 
 
+def is_json_object(text: str | Column) -> Column:
+    """Whether text is one complete JSON object; false for NULL, arrays, scalars,
+    cut-off text and objects followed by anything else."""
+    t = col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(t).isNotNull() & alone, F.lit(False))
+
+
 def iso_date_or_null(text: str | Column) -> Column:
     """``yyyy-MM-dd`` text (optionally followed by a space or ``T`` and a time)
     as a date; other layouts, impossible dates and blanks give NULL."""
@@ -35,7 +43,7 @@ def iso_date_or_null(text: str | Column) -> Column:
 
 def decimal_or_null(text: str | Column, precision: int = 28, scale: int = 2) -> Column:
     """Trimmed text as a decimal; text that is not a number gives NULL."""
-    return F.expr(f"try_cast(trim({_sql(text)}) AS DECIMAL({precision},{scale}))")
+    return F.trim(col(text)).try_cast(f"decimal({precision},{scale})")
 
 
 def regexp_sanitize(text: str | Column) -> Column:
@@ -67,8 +75,3 @@ def hash_sample(fraction: float, cols: Sequence[str | Column], seed: int = 42) -
     h = F.pmod(F.xxhash64(F.lit(seed), *[col(c) for c in cols]), F.lit(buckets))
     return h < F.lit(int(round(fraction * buckets)))
 
-
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("pass a column name")

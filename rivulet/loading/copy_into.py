@@ -7,9 +7,10 @@ Target layout (any Hadoop file system)::
 
 A load first appends its chosen files to the log as ``planned``, then
 overwrites ``data/load_id=<n>``, then appends a ``committed`` row per file it
-loaded.  If a run stops between the data write and the commit, the next run
-finds the planned-but-uncommitted load and redoes it with the same files,
-overwriting the same folder, so rows are never duplicated.  A file is
+loaded and a ``closed`` row.  If a run stops between the data write and the commit, the next run
+finds the load that is not closed and redoes it with those of its files that no
+other load has committed, overwriting the same folder, so rows are never
+duplicated.  A file is
 identified by its path relative to the source root: an edited file is not
 loaded again.
 
@@ -27,7 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.sources.files import read_files
+from rivulet.functions.scalar import is_json_object
+from rivulet.sources.files import literal_path, read_files
 from rivulet.sources.manifest import decoded_path, file_manifest, relative_to
 
 SOURCE_FILE = "_source_file"
@@ -76,6 +78,18 @@ def _append_log(spark: SparkSession, target: str, load_id: int, paths: DataFrame
      .write.mode("append").parquet(f"{target}/_load_log"))
 
 
+def read_json_objects(spark: SparkSession, paths: list[str], options: Mapping[str, object],
+                      schema: str | None = None) -> DataFrame:
+    """Rows of JSON-lines files; lines that are not one JSON object (arrays,
+    scalars, cut-off or corrupt text) are left out."""
+    parsed = schema or read_files(spark, paths, "json", {**options, "mode": "DROPMALFORMED"}).schema
+    lines = read_files(spark, paths, "text", {k: v for k, v in options.items() if k != "mode"})
+    return (lines.where(is_json_object("value"))
+            .select(F.from_json("value", parsed).alias("_object"),
+                    decoded_path(F.col("_metadata.file_path")).alias(SOURCE_FILE))
+            .select("_object.*", SOURCE_FILE))
+
+
 def copy_into(spark: SparkSession, target: str, source: str, fmt: str, *,
               pattern: str | None = None, files: Sequence[str] | None = None,
               name_glob: str | None = None,
@@ -94,15 +108,26 @@ def copy_into(spark: SparkSession, target: str, source: str, fmt: str, *,
     ``select`` projects (SQL expressions) each file's rows before the append.
     With ``merge_schema`` new columns widen the target (NULL in older rows);
     existing columns always keep the target's type.  With ``skip_corrupt``
-    unreadable files are skipped and stay eligible for a later load.
+    unreadable files are skipped and stay eligible for a later load; it needs a
+    ``schema``, since a load may find corrupt files only.  JSON read with mode
+    ``DROPMALFORMED`` gives rows for JSON objects alone.
     """
     options = dict(format_options or {})
     if skip_corrupt:
+        if schema is None and reader is None:
+            raise ValueError("skip_corrupt needs a declared schema")
         options["ignoreCorruptFiles"] = "true"
-    read = reader or (lambda s, paths: read_files(s, paths, fmt, options, schema=schema))
+    if reader is not None:
+        read = reader
+    elif fmt == "json" and str(options.get("mode", "")).upper() == "DROPMALFORMED":
+        def read(s, paths):
+            return read_json_objects(s, paths, options, schema)
+    else:
+        def read(s, paths):
+            return read_files(s, paths, fmt, options, schema=schema)
 
     def load(load_id: int, full_paths: list[str], root_paths: DataFrame) -> int:
-        df = read(spark, full_paths)
+        df = read(spark, [literal_path(p) for p in full_paths])
         if SOURCE_FILE not in df.columns:
             df = df.withColumn(SOURCE_FILE, decoded_path(F.col("_metadata.file_path")))
         if where:
@@ -120,20 +145,29 @@ def copy_into(spark: SparkSession, target: str, source: str, fmt: str, *,
         else:
             committed = root_paths
         _append_log(spark, target, load_id, committed, "committed")
+        close(load_id)
         return len(full_paths)
 
+    def close(load_id: int) -> None:
+        _append_log(spark, target, load_id, spark.createDataFrame([(None,)], "path STRING"), "closed")
+
     log = _read_or_none(spark, f"{target}/_load_log")
     next_id, loads, nfiles = 1, 0, 0
     if log is not None:
-        state = log.groupBy("load_id").agg(F.max(F.col("phase") == "committed").alias("done")).collect()
-        next_id = max((r["load_id"] for r in state), default=0) + 1
-        for r in state:
-            if not r["done"]:
-                planned = log.where((F.col("load_id") == r["load_id"]) & (F.col("phase") == "planned"))
-                redo = file_manifest(spark, source).join(planned.select("path"), "path", "left_semi")
-                rows = redo.select("path", "full_path").collect()
-                nfiles += load(r["load_id"], [x["full_path"] for x in rows], redo.select("path"))
+        next_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
+        # Only loads that a stopped run left open: one, unless runs stop again and again.
+        unfinished = log.groupBy("load_id").agg(F.max(F.col("phase") == "closed").alias("done")).where("NOT done")
+        for r in unfinished.orderBy("load_id").collect():
+            planned = log.where((F.col("load_id") == r["load_id"]) & (F.col("phase") == "planned")).select("path")
+            elsewhere = log.where((F.col("load_id") != r["load_id"]) & (F.col("phase") == "committed")).select("path")
+            redo = (file_manifest(spark, source).join(planned, "path", "left_semi")
+                    .join(elsewhere, "path", "left_anti").select("path", "full_path").collect())
+            if redo:
+                chosen = spark.createDataFrame([(x["path"],) for x in redo], "path STRING")
+                nfiles += load(r["load_id"], [x["full_path"] for x in redo], chosen)
                 loads += 1
+            else:
+                close(r["load_id"])
 
     candidates = file_manifest(spark, source, glob=pattern, name_glob=name_glob)
     if files is not None:

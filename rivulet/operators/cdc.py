@@ -18,9 +18,9 @@ Plan shape: duplicates and conflicts are resolved by one aggregation on
 ``(keys, sequence)`` (partial aggregation makes replays cheap and spreads a
 hot key over its many sequence values).  Type 1 then needs one more
 aggregation on the keys (``max_by``, again with map-side partial results).
-Type 2 needs the next change per key; it is found within range partitions
-of ``(keys, sequence)`` so one very active key is split over many tasks
-(``next_in_key_order``).
+Type 2 needs the changes before and after each one; they are found within range
+partitions of ``(keys, sequence)`` so one very active key is split over many
+tasks (``with_neighbours``).
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from rivulet.session import checkpoint_root
 
 START_AT = "__START_AT"
-MAX_BROADCAST_TRUNCATES = 100_000
 END_AT = "__END_AT"
 _DEL = "_is_delete"
 _TRUNC = "_is_truncate"
@@ -63,6 +62,11 @@ def distinct_changes(changes: DataFrame, keys: Sequence[str], sequence_by: str,
     first.
     """
     flagged = changes.withColumns({_DEL: _cond(delete_when), _TRUNC: _cond(truncate_when)})
+    return one_per_sequence(flagged, keys, sequence_by)
+
+
+def one_per_sequence(flagged: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
+    """Collapse equal changes; fail on different ones with one key and sequence."""
     rest = [c for c in flagged.columns if c not in keys and c != sequence_by]
     rec = F.struct(*rest)
     per = flagged.groupBy(*keys, sequence_by).agg(F.min(rec).alias("_lo"), F.max(rec).alias("_hi"))
@@ -112,85 +116,86 @@ def drop_truncated(dc: DataFrame, sequence_by: str) -> DataFrame:
     return dc.where(~F.col(_TRUNC) & (last_truncate.isNull() | (F.col(sequence_by) > last_truncate)))
 
 
-def _scd1(dc: DataFrame, keys: list[str], seq: str, payload: list[str], *, has_truncates: bool,
-          keep_deletes: bool = False) -> DataFrame:
+def latest_changes(dc: DataFrame, keys: Sequence[str], seq: str, payload: Sequence[str]) -> DataFrame:
+    """The change with the highest sequence per key, deletes included."""
+    return (dc.groupBy(*keys).agg(F.max_by(F.struct(_DEL, seq, *payload), seq).alias("_w"))
+            .select(*keys, "_w.*"))
+
+
+def _scd1(dc: DataFrame, keys: list[str], seq: str, payload: list[str], *, has_truncates: bool) -> DataFrame:
     if has_truncates:
         dc = drop_truncated(dc, seq)
-    latest = (dc.groupBy(*keys)
-              .agg(F.max_by(F.struct(_DEL, seq, *payload), seq).alias("_w"))
-              .select(*keys, "_w.*"))
-    if keep_deletes:
-        return latest.select(*keys, *payload, seq, _DEL)
-    return latest.where(~F.col(_DEL)).select(*keys, *payload)
+    return latest_changes(dc, keys, seq, payload).where(~F.col(_DEL)).select(*keys, *payload)
+
 
+def _ranged(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df`` range-partitioned by ``order``, with the partition number as ``_pid``.
 
-def next_in_key_order(df: DataFrame, keys: Sequence[str], seq: str, out: str) -> DataFrame:
-    """Add ``out``: the next ``seq`` of the same key (NULL for the last).
+    The rows are checkpointed (into ``spark.checkpoint.dir``) so that every use
+    reads identical partition numbers: recomputing the range shuffle for each
+    use could coalesce partitions differently.
+    """
+    checkpoint_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], seq: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``_before`` and ``_after``: ``seq`` and ``columns`` of the same key's
+    previous and next row (NULL for the first and last).
 
     A plain window partitioned by key would put a very active key in one
     task.  Instead rows are range-partitioned on ``(keys, seq)`` (a busy key
-    spans several partitions), the successor is found within each
-    ``(partition, key)``, and the last row of each such group takes the
-    first sequence of the same key in its next partition.  That fix-up table
-    has one row per partition and key.
-
-    The partitioned rows are checkpointed (into ``spark.checkpoint.dir``) so
-    that both uses read identical partition numbers: recomputing the range
-    shuffle separately for each use could coalesce partitions differently.
+    spans several partitions), neighbours are found within each ``(partition,
+    key)``, and the outer rows of each such group take theirs from the same key's
+    adjoining partitions.  That fix-up table has one row per partition and key.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys, seq)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = _ranged(df, *keys, seq)
+    row = F.struct(seq, *columns)
     inner = Window.partitionBy("_pid", *keys).orderBy(seq)
-    with_lead = ranged.withColumn("_lead", F.lead(seq).over(inner))
-    firsts = ranged.groupBy("_pid", *keys).agg(F.min(seq).alias("_first"))
-    bridges = (firsts.withColumn("_bridge", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_pid")))
-               .select(F.col("_pid").alias("_bpid"), *[F.col(k).alias(f"_b_{k}") for k in keys], "_bridge"))
-    cond = F.col("_pid") == F.col("_bpid")
+    linked = ranged.withColumns({"_lag": F.lag(row).over(inner), "_lead": F.lead(row).over(inner)})
+    edges = ranged.groupBy("_pid", *keys).agg(F.min_by(row, seq).alias("_first"), F.max_by(row, seq).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_pid")
+    edges = edges.select(F.col("_pid").alias("_epid"), *[F.col(k).alias(f"_e_{k}") for k in keys],
+                         F.lag("_last").over(across).alias("_previous"), F.lead("_first").over(across).alias("_next"))
+    cond = F.col("_pid") == F.col("_epid")
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-    joined = with_lead.join(bridges, cond, "left")
-    return (joined.withColumn(out, F.coalesce("_lead", "_bridge"))
-            .drop("_pid", "_lead", "_bridge", "_bpid", *[f"_b_{k}" for k in keys]))
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
+    return (linked.join(edges, cond, "left")
+            .withColumns({"_before": F.coalesce("_lag", "_previous"), "_after": F.coalesce("_lead", "_next")})
+            .drop("_pid", "_lag", "_lead", "_previous", "_next", "_epid", *[f"_e_{k}" for k in keys]))
 
 
 def _scd2(dc: DataFrame, keys: list[str], seq: str, payload: list[str]) -> DataFrame:
-    return (next_in_key_order(dc, keys, seq, END_AT)
+    return (with_neighbours(dc, keys, seq, [])
             .where(~F.col(_DEL))
-            .select(*keys, *payload, F.col(seq).alias(START_AT), END_AT))
+            .select(*keys, *payload, F.col(seq).alias(START_AT), F.col("_after")[seq].alias(END_AT)))
 
 
 def _scd2_tracked(dc: DataFrame, keys: list[str], seq: str, payload: list[str],
                   tracked: list[str]) -> DataFrame:
     """Versions that open only when a tracked column changes.
 
-    The open version's tracked values equal those of the previous change when
-    that change was an upsert (an in-place update never alters them), so a
-    change opens a version iff it is an upsert and the previous change was a
-    delete, absent, or differs in a tracked column.  A running sum of openers
-    numbers the versions; each version ends at the change after its last
-    upsert.
+    An in-place update never alters tracked values, so an upsert opens a version
+    iff the change before it is absent, a delete, or differs in a tracked
+    column; it is the version's last change iff the same holds for the one after
+    it.  With only these outer changes left, the last change of a version is
+    either the opening one or the next row of the same key.
     """
-    w = Window.partitionBy(*keys).orderBy(seq)
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    prev_del = F.lag(_DEL).over(w)
-    opens = ~F.col(_DEL) & (prev_del.isNull() | prev_del | ~same)
-    steps = (dc.withColumn("_opens", opens)
-             .withColumn("_next", F.lead(seq).over(w))
-             .withColumn("_version", F.sum(F.col("_opens").cast("long")).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .where(~F.col(_DEL) & (F.col("_version") > 0)))
+    def parted_from(other: Column) -> Column:
+        differs = other.isNull() | other[_DEL]
+        for c in tracked:
+            differs = differs | ~F.col(c).eqNullSafe(other[c])
+        return ~F.col(_DEL) & differs
+
     untracked = [c for c in payload if c not in tracked]
-    aggs = [F.min(seq).alias(START_AT), F.max_by("_next", seq).alias(END_AT)]
-    aggs += [F.min_by(c, seq).alias(c) for c in tracked]
-    aggs += [F.max_by(c, seq).alias(c) for c in untracked]
-    versions = steps.groupBy(*keys, "_version").agg(*aggs)
-    return versions.select(*keys, *payload, START_AT, END_AT)
+    outer = (with_neighbours(dc, keys, seq, [_DEL, *tracked])
+             .withColumns({"_opens": parted_from(F.col("_before")), "_closes": parted_from(F.col("_after")),
+                           END_AT: F.col("_after")[seq]})
+             .where("_opens OR _closes").drop("_before", "_after"))
+    versions = with_neighbours(outer, keys, seq, [END_AT, *untracked]).where("_opens")
+    last = {c: F.when(F.col("_closes"), F.col(c)).otherwise(F.col("_after")[c]).alias(c) for c in [*untracked, END_AT]}
+    return versions.select(*keys, *[last.get(c, F.col(c)) for c in payload], F.col(seq).alias(START_AT), last[END_AT])
 
 
 def as_of(history: DataFrame, point: int | Column, keys: Sequence[str],
@@ -234,7 +239,8 @@ def scd1_batch_metrics(changes: DataFrame, keys: Sequence[str], sequence_by: str
     per delivery batch however many changes it has.  ``state(b)`` of a key is
     its running winner (highest sequence) over batches, unless a truncate
     delivered by ``b`` covers the winner's sequence.  A truncate removes a key
-    at the first batch whose truncates reach the key's winning sequence.
+    at the first batch whose truncates reach the key's winning sequence: the next
+    one in sequence order among those that raise the highest truncate so far.
     """
     keys = list(keys)
     payload = list(payload)
@@ -263,11 +269,11 @@ def scd1_batch_metrics(changes: DataFrame, keys: Sequence[str], sequence_by: str
 
     states = (timeline.join(cum_trunc, batch_col, "left")
               .withColumn("_present", ~F.col("_win.d") & (F.col("_T").isNull() | (F.col("_win.s") > F.col("_T")))))
-    # First truncate batch whose sequence reaches the winner (the key is removed then).
-    removal = (states.where("_present").select(*keys, batch_col, F.col("_win.s").alias("_ws"))
-               .join(bounded_broadcast(truncs, MAX_BROADCAST_TRUNCATES), F.col("_tseq") >= F.col("_ws"))
-               .groupBy(*keys, batch_col).agg(F.min("_tbatch").alias("_removed_at")))
-    states = states.join(removal, [*keys, batch_col], "left")
+    earlier = F.max("_T").over(Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1))
+    rises = (cum_trunc.withColumn("_before", earlier).where("_T IS NOT NULL AND (_before IS NULL OR _T > _before)")
+             .select(F.col("_T").alias("_at"), F.col(batch_col).alias("_removed_at")))
+    placed = states.withColumn("_at", F.col("_win.s")).unionByName(rises, allowMissingColumns=True)
+    states = _next_value(placed, "_at", "_removed_at").where(F.col("_win").isNotNull())
 
     snap_cols = [F.col(f"_win.{c}").alias(c) for c in payload]
     change_events = states.select(*keys, batch_col, F.col("_present"), *snap_cols)
@@ -293,10 +299,20 @@ def scd1_batch_metrics(changes: DataFrame, keys: Sequence[str], sequence_by: str
                     F.coalesce("num_deleted_rows", F.lit(0)).cast("long").alias("num_deleted_rows")))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def _next_value(df: DataFrame, order: str, mark: str) -> DataFrame:
+    """Fill ``mark`` with its first value at or after each row's ``order``.
 
-    The row count is checked first (a cheap aggregate); a larger frame is
-    returned unmarked and joined by shuffling instead.
+    Rows are searched within range partitions; where a partition has no later
+    mark, the first one of the following partitions counts.  Among rows of equal
+    ``order``, those with a mark come last, so that the others find it.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    ranged = _ranged(df, order)
+    ranks = [F.col(order).asc(), F.col(mark).isNotNull().asc()]
+    ahead = Window.partitionBy("_pid").orderBy(*ranks).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = ranged.withColumn("_found", F.first(mark, ignorenulls=True).over(ahead))
+    # One row a partition, so the window over all of them is small.
+    later = Window.orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    firsts = (ranged.groupBy("_pid").agg(F.min_by(mark, F.when(F.col(mark).isNotNull(), F.col(order))).alias("_mark"))
+              .select(F.col("_pid").alias("_fpid"), F.first("_mark", ignorenulls=True).over(later).alias("_later")))
+    return (found.join(firsts, F.col("_pid") == F.col("_fpid"))
+            .withColumn(mark, F.coalesce("_found", "_later")).drop("_pid", "_fpid", "_found", "_later", order))

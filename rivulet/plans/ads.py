@@ -3,11 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.scalar import hash_sample, utc_date
-from rivulet.operators.joins import interval_join_parts
 from rivulet.sources.files import read_table_file
 
 CLICK_WINDOW_SECONDS = 60
@@ -20,23 +19,27 @@ def click_through_daily(impressions: DataFrame, clicks: DataFrame,
     """Per ad and UTC day: distinct impressions, those clicked within the
     window, and the click rate.
 
-    Impression copies are not deduplicated up front: the bucketed left join
-    is grouped per ``(adId, impressionTime)``, which collapses copies, bucket
-    repeats and multiple clicks in one shuffle.
+    Time is divided into slots as long as the window.  An impression is clicked
+    if the last click of its own slot is not before it, or if the first click of
+    the next slot is within the window.  So one row per ad and slot stands for
+    all its clicks, and no pairs are formed however popular an ad is.
     """
-    imps = impressions.select("adId", "impressionTime")
-    clk = clicks.select(F.col("adId").alias("_cAd"), "clickTime")
-    lb, rb, cond = interval_join_parts(imps, clk.withColumnRenamed("_cAd", "adId"),
-                                       key="adId", left_time="impressionTime",
-                                       right_time="clickTime", lower_seconds=0,
-                                       upper_seconds=window_seconds)
-    joined = lb.join(rb, cond, "left").select(lb["adId"], lb["impressionTime"],
-                                              rb["clickTime"].isNotNull().alias("_hit"))
-    per_impression = (joined.groupBy("adId", "impressionTime")
-                      .agg(F.max("_hit").alias("_clicked")))
-    return (per_impression.groupBy("adId", utc_date("impressionTime").alias("day"))
-            .agg(F.count(F.lit(1)).alias("impressions"),
-                 F.count_if("_clicked").alias("clicked"))
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / (window_seconds * 1_000_000))
+
+    by_slot = clicks.groupBy("adId", slot("clickTime").alias("slot")).agg(
+        F.min("clickTime").alias("first"), F.max("clickTime").alias("last"))
+    never = F.lit(None).cast("timestamp")
+    reachable = (by_slot.select("adId", "slot", "last", never.alias("next"))
+                 .union(by_slot.select("adId", F.col("slot") - 1, never, "first"))
+                 .groupBy(F.col("adId").alias("clicked_ad"), F.col("slot").alias("clicked_slot"))
+                 .agg(F.max("last").alias("last"), F.max("next").alias("next")))
+    shown = impressions.select("adId", "impressionTime").distinct().withColumn("slot", slot("impressionTime"))
+    time = F.col("impressionTime")
+    hit = (F.col("last") >= time) | (F.col("next") <= time + F.make_dt_interval(secs=F.lit(window_seconds)))
+    return (shown.join(reachable, (F.col("adId") == F.col("clicked_ad")) & (F.col("slot") == F.col("clicked_slot")), "left")
+            .groupBy("adId", utc_date("impressionTime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("impressions"), F.count_if(hit).alias("clicked"))
             .withColumn("click_rate", F.col("clicked") / F.col("impressions")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.manifest import file_manifest
 from rivulet.streaming.flows import csv_header_stream, read_flows, run_flow
+from rivulet.streaming.sources import file_reader
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status"]
 ORDER_SCHEMA = ", ".join(f"{c} STRING" for c in ORDER_COLUMNS)
@@ -65,7 +66,7 @@ def daily_totals(orders: DataFrame) -> DataFrame:
 def positional_union_stream(spark: SparkSession, orders_root: str, regions: Sequence[str]) -> DataFrame:
     """One stream over all region folders read with the same positional
     schema (header lines skipped), keeping duplicates."""
-    streams = [spark.readStream.schema(ORDER_SCHEMA).option("header", "true")
+    streams = [file_reader(spark, ORDER_SCHEMA).option("header", "true")
                .option("pathGlobFilter", "*.csv").csv(f"{orders_root}/{r}")
                for r in regions if has_files(spark, f"{orders_root}/{r}")]
     union = streams[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.cdc import apply_changes, as_of, scd1_batch_metrics, version_as_changes
+from rivulet.operators.cdc import apply_changes, scd1_batch_metrics, version_as_changes
 from rivulet.session import scratch_dir
 from rivulet.sinks.tables import publish
 from rivulet.sources.files import read_table_file
@@ -48,6 +48,13 @@ def scd2(feed: DataFrame, track_columns: list[str] | None = None) -> DataFrame:
                          except_columns=["operation"], scd_type=2, track_columns=track_columns)
 
 
+def users_at(feed: DataFrame, sequence: int) -> DataFrame:
+    """Each user's version valid at ``sequence``: the latest change up to there, if
+    it is no delete.  No history is built, and the bound reaches the scan."""
+    changes = changes_only(feed).where((F.col(SEQUENCE) <= sequence) & (F.col("operation") != "TRUNCATE"))
+    return apply_changes(changes, KEYS, SEQUENCE, delete_when=DELETE_WHEN, except_columns=["operation"], scd_type=1)
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_file(spark, tables_dir, "user_changes")
 
@@ -81,7 +88,7 @@ def users_cdc_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def users_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's version valid at sequence ``AS_OF_SEQUENCE``."""
-    return as_of(scd2(_feed(spark, tables_dir)), AS_OF_SEQUENCE, KEYS, PAYLOAD)
+    return users_at(_feed(spark, tables_dir), AS_OF_SEQUENCE)
 
 
 def users_current_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,15 +29,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rivul
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Where the setting is unset (a local session, a test), a fresh folder is
-    made and registered as the checkpoint directory, so every later call in
-    this session agrees on it.
+    Only a local session may leave the setting out: a fresh folder is then made
+    and registered as the checkpoint directory, so every later call in this
+    session agrees on it. On a cluster a machine-local folder would lose data.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -14,12 +14,17 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def quote_column(name: str) -> str:
+    return f"`{name}`"
+
+
 def write_version(df: DataFrame, table_root: str, *, partition_by: Sequence[str] = (),
                   fmt: str = "parquet", options: dict | None = None) -> str:
     """Write ``df`` to a new version folder under ``table_root``; return its path."""
@@ -36,10 +41,15 @@ def write_version(df: DataFrame, table_root: str, *, partition_by: Sequence[str]
 def point_table(spark: SparkSession, name: str, path: str, *, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), comment: str | None = None,
                 properties: dict[str, str] | None = None) -> None:
-    """Make catalog table ``name`` an external table over ``path``."""
+    """Make catalog table ``name`` an external table over ``path``.
+
+    The table is declared under a name of its own first, so that a failure
+    leaves the previous table as it was.
+    """
     schema = spark.read.format(fmt).load(path).schema
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    ddl = f"CREATE TABLE {quote(name)} ({cols}) USING {fmt}"
+    new = f"{name}__new"
+    ddl = f"CREATE TABLE {quote(new)} ({cols}) USING {fmt}"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(quote(c) for c in partition_by) + ")"
     ddl += f" LOCATION '{path}'"
@@ -48,16 +58,35 @@ def point_table(spark: SparkSession, name: str, path: str, *, fmt: str = "parque
     if properties:
         ddl += " TBLPROPERTIES (" + ", ".join(
             f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")"
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote(new)}")
     spark.sql(ddl)
     if partition_by:
         try:
-            spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+            spark.sql(f"ALTER TABLE {quote(new)} RECOVER PARTITIONS")
         except AnalysisException as e:
             # A folder written by a streaming query is listed through its
             # commit log; its partitions are not tracked in the catalog.
             if "NOT_A_PARTITIONED_TABLE" not in str(e):
                 raise
+    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    spark.sql(f"ALTER TABLE {quote(new)} RENAME TO {quote(name)}")
+
+
+def save_new_table(spark: SparkSession, df: DataFrame, name: str, table_root: str) -> None:
+    """Save ``df`` as table ``name``; raises, and changes nothing, if the table exists."""
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} exists; publish() replaces it")
+    publish(spark, df, name, table_root)
+
+
+def append_by_position(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Append the rows of ``df`` to table ``name``, matching columns by position
+    and casting them to the table's types."""
+    fields = spark.table(name).schema.fields
+    if len(fields) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns for the {len(fields)} of {name}")
+    df.toDF(*(f.name for f in fields)).select(
+        *(F.col(quote_column(f.name)).cast(f.dataType) for f in fields)).write.insertInto(name)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, table_root: str, *,

@@ -8,15 +8,22 @@ generic ingestion.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_GLOB = re.compile(r"([\[\]{}*?\\])")
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+def literal_path(path: str) -> str:
+    """``path`` with its brackets and other pattern characters taken as they are."""
+    return _GLOB.sub(r"\\\1", path)
+
+
 def read_table_file(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 def kafka_options(bootstrap_servers: str, topic: str, *, sasl_jaas_config: str | None = None,
                   security_protocol: str = "SASL_SSL", sasl_mechanism: str = "PLAIN",
                   starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
-                  fail_on_data_loss: bool = False, request_timeout_ms: int = 60_000,
+                  fail_on_data_loss: bool = True, request_timeout_ms: int = 60_000,
                   session_timeout_ms: int = 60_000) -> dict[str, str]:
     """Reader options for one subscribed topic with authentication, start
-    offsets, a per-batch cap and a data-loss policy."""
+    offsets, a per-batch cap and a data-loss policy (by default lost messages
+    stop the stream)."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,

@@ -13,8 +13,9 @@
 
 A finite input never advances the watermark past its own last minute.  To
 release the final outer rows, the input may end with one flush row per side
-at ``FLUSH_AT`` (NULL ad id, so it matches nothing); ``without_flush_rows``
-removes anything they produce from the result.
+at ``FLUSH_AT`` with an ad id that no ad and no other flush row has (not NULL:
+Spark may drop rows with NULL keys before they move the watermark);
+``without_flush_rows`` removes anything they produce from the result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ CLICK_DELAY = "20 seconds"
 WINDOW = "1 minute"
 FLUSH_AT = dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc)
 
-_RANGE = ("clickAdId = impressionAdId AND clickTime >= impressionTime "
+_RANGE = ("clickAdId = impressionAdId AND clickMinute = impressionMinute AND clickTime >= impressionTime "
           "AND clickTime <= impressionTime + interval 1 minute")
 
 
@@ -59,10 +60,22 @@ def matches_unbounded(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def attributed(impressions: DataFrame, clicks: DataFrame, how: str = "inner") -> DataFrame:
-    """Clicks within one minute after an impression of the same ad."""
+    """Clicks within one minute after an impression of the same ad.
+
+    The join key holds the minute too, which spreads the state of a very popular
+    ad.  A click may follow in the next minute, so one side is repeated for both:
+    the one that has no unmatched rows in the result, as those would repeat.
+    """
     if how not in ("inner", "left_outer", "right_outer"):
         raise ValueError(f"unsupported join type {how}")
-    joined = _impressions(impressions).join(_clicks(clicks), F.expr(_RANGE), how)
+    shown = F.floor(F.unix_micros("impressionTime") / 60_000_000)
+    clicked = F.floor(F.unix_micros("clickTime") / 60_000_000)
+    if how == "left_outer":
+        clicked = F.explode(F.array(clicked, clicked - 1))
+    else:
+        shown = F.explode(F.array(shown, shown + 1))
+    joined = _impressions(impressions).withColumn("impressionMinute", shown).join(
+        _clicks(clicks).withColumn("clickMinute", clicked), F.expr(_RANGE), how)
     out = joined.select("impressionAdId", "impressionTime", "clickAdId", "clickTime")
     return without_flush_rows(out, "impressionTime", "clickTime")
 

@@ -2,98 +2,122 @@
 
 Every micro-batch is handled by ``IncrementalDimension.apply_batch``:
 
-1. its changes are appended to a change log, partitioned by
-   ``(_bucket, _epoch)`` where ``_bucket = pmod(xxhash64(keys), buckets)``;
-   the epoch's partitions are overwritten, so a replayed micro-batch changes
-   nothing;
-2. the buckets it touched are recomputed from the whole log of those buckets
-   with ``apply_changes`` semantics, and only those bucket partitions of the
-   target are overwritten.  A truncate touches every bucket.
-
-The target is a function of the log alone, so out-of-order arrival, replays
-and restarts give the same result as a batch run over all changes read so far.
-For type 1 the target also keeps one tombstone row per deleted or truncated
-key: a late change must not revive a key unless it is newer, and a bucket
-whose keys were all deleted must still be overwritten.  Readers hide
-tombstones (``read``).
+1. its changes are added to a change log, partitioned by a hash bucket of the
+   keys and by epoch; an epoch's partitions are overwritten, so a replayed
+   micro-batch changes nothing;
+2. the rows of the changed keys, and of no others, are computed anew and written
+   as the epoch's part of the target.  Type 1 compares the micro-batch with the
+   keys' latest changes; type 2 needs the keys' whole history and reads it from
+   the log's buckets that they fall into.
+
+For every key the target's newest epoch counts (``read``).  Type 1 keeps deleted
+keys there as well: a late change must not revive them unless it is newer.  A
+truncate is only logged; readers leave out what it covers.
+
+So out-of-order arrival, replays and restarts give the same result as a batch
+run over all changes read so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.cdc import _DEL, _TRUNC, _scd2, distinct_changes
+from rivulet.operators.cdc import (_DEL, _TRUNC, END_AT, START_AT, _scd2, _scd2_tracked, distinct_changes,
+                                   latest_changes, one_per_sequence)
 
 BUCKET = "_bucket"
 EPOCH = "_epoch"
-PRESENT = "_present"
 TRUNCATE_BUCKET = -1
 
 
 class IncrementalDimension:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str, *,
                  payload: Sequence[str], delete_when: str | Column | None = None,
-                 truncate_when: str | Column | None = None, scd_type: int = 1, buckets: int = 16):
+                 truncate_when: str | Column | None = None, scd_type: int = 1,
+                 track_columns: Sequence[str] | None = None, buckets: int = 64):
         if scd_type == 2 and truncate_when is not None:
             raise ValueError("truncates are supported for type 1 tables only")
         self.spark, self.root = spark, root.rstrip("/")
         self.keys, self.seq, self.payload = list(keys), sequence_by, list(payload)
         self.delete_when, self.truncate_when = delete_when, truncate_when
-        self.scd_type, self.buckets = scd_type, buckets
+        self.scd_type, self.tracked, self.buckets = scd_type, list(track_columns or ()), buckets
         self.log_path, self.target_path = f"{self.root}/log", f"{self.root}/target"
 
-    def _bucket(self) -> Column:
-        key_hash = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-        if self.truncate_when is None:
-            return key_hash
-        is_trunc = F.coalesce(F.expr(self.truncate_when) if isinstance(self.truncate_when, str)
-                              else self.truncate_when, F.lit(False))
-        return F.when(is_trunc, F.lit(TRUNCATE_BUCKET)).otherwise(key_hash)
-
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        cols = [*self.keys, self.seq, *[c for c in batch.columns if c not in self.keys and c != self.seq]]
-        changes = batch.select(*cols).withColumns({BUCKET: self._bucket(), EPOCH: F.lit(epoch_id).cast("long")})
-        changes = changes.persist()
+        changes = distinct_changes(batch, self.keys, self.seq, delete_when=self.delete_when,
+                                   truncate_when=self.truncate_when)
+        bucket = F.when(F.col(_TRUNC), F.lit(TRUNCATE_BUCKET)).otherwise(
+            F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        changes = changes.withColumns({BUCKET: bucket, EPOCH: F.lit(epoch_id).cast("long")}).persist()
         try:
             (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET, EPOCH).parquet(self.log_path))
-            touched = sorted(r[BUCKET] for r in changes.select(BUCKET).distinct().collect())
+            changed = changes.where(~F.col(_TRUNC)).drop(BUCKET, EPOCH, _TRUNC)
+            if changed.isEmpty():
+                return
+            if self.scd_type == 1:
+                rows = self._latest(changed, epoch_id)
+            else:
+                touched = [r[BUCKET] for r in changes.select(BUCKET).distinct().collect()]
+                rows = self._history(changed, touched, changes.columns)
+            rows.write.mode("overwrite").parquet(f"{self.target_path}/{EPOCH}={epoch_id}")
         finally:
             changes.unpersist()
-        if not touched:
-            return
-        if TRUNCATE_BUCKET in touched:
-            touched = list(range(self.buckets))
-        self._recompute(touched)
-
-    def _recompute(self, buckets: list[int]) -> None:
-        log = (self.spark.read.parquet(self.log_path)
-               .where(F.col(BUCKET).isin([*buckets, TRUNCATE_BUCKET])).drop(EPOCH))
-        dc = distinct_changes(log, self.keys, self.seq, delete_when=self.delete_when,
-                              truncate_when=self.truncate_when)
-        if self.scd_type == 1:
-            last_truncate = dc.where(F.col(_TRUNC)).agg(F.max(self.seq)).scalar()
-            latest = (dc.where(~F.col(_TRUNC)).groupBy(*self.keys)
-                      .agg(F.max_by(F.struct(_DEL, self.seq, BUCKET, *self.payload), self.seq).alias("_w"))
-                      .select(*self.keys, "_w.*"))
-            out = latest.select(*self.keys, *self.payload, BUCKET,
-                                (~F.col(_DEL) & (last_truncate.isNull() | (F.col(self.seq) > last_truncate)))
-                                .alias(PRESENT))
-        else:
-            out = _scd2(dc.where(F.col(BUCKET) != TRUNCATE_BUCKET), self.keys, self.seq,
-                        [*self.payload, BUCKET])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.target_path))
+
+    def _latest(self, changed: DataFrame, epoch_id: int) -> DataFrame:
+        columns = [*self.keys, self.seq, _DEL, *self.payload]
+        known = self._target()
+        if known is not None:
+            known = self._of_keys(self._newest(known.where(F.col(EPOCH) < epoch_id)), changed)
+            changed = changed.select(*columns).unionByName(known.select(*columns))
+        return latest_changes(one_per_sequence(changed.select(*columns), self.keys, self.seq), self.keys, self.seq, self.payload)
+
+    def _history(self, changed: DataFrame, touched: list[int], columns: list[str]) -> DataFrame:
+        log = self.spark.read.parquet(self.log_path).where(F.col(BUCKET).isin(touched)).select(*columns)
+        changes = one_per_sequence(self._of_keys(log.drop(BUCKET, EPOCH, _TRUNC), changed), self.keys, self.seq)
+        if self.tracked:
+            return _scd2_tracked(changes, self.keys, self.seq, self.payload, self.tracked)
+        return _scd2(changes, self.keys, self.seq, self.payload)
+
+    def _of_keys(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """The rows whose key is among the changed ones (NULL is a key like any other)."""
+        wanted = changed.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+        return rows.join(wanted, self._same_key("_k_"), "left_semi")
+
+    def _same_key(self, prefix: str) -> Column:
+        same = F.lit(True)
+        for k in self.keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"{prefix}{k}"))
+        return same
+
+    def _target(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.target_path)
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
+    def _newest(self, target: DataFrame) -> DataFrame:
+        """The rows that each key's newest epoch wrote."""
+        last = target.groupBy(*[F.col(k).alias(f"_n_{k}") for k in self.keys]).agg(F.max(EPOCH).alias("_newest"))
+        return target.join(last, self._same_key("_n_") & (F.col(EPOCH) == F.col("_newest")), "left_semi")
 
     def read(self) -> DataFrame:
-        """The current dimension (tombstones and bookkeeping columns hidden)."""
-        df = self.spark.read.parquet(self.target_path)
-        if self.scd_type == 1:
-            return df.where(F.col(PRESENT)).select(*self.keys, *self.payload)
-        return df.select(*self.keys, *self.payload, "__START_AT", "__END_AT")
+        """The current dimension (deleted and truncated keys and bookkeeping columns hidden)."""
+        target = self._target()
+        if target is None:
+            raise ValueError(f"no change has been applied to {self.root}")
+        newest = self._newest(target)
+        if self.scd_type == 2:
+            return newest.select(*self.keys, *self.payload, START_AT, END_AT)
+        truncates = self.spark.read.parquet(self.log_path).where(F.col(BUCKET) == TRUNCATE_BUCKET)
+        covered = truncates.agg(F.max(self.seq)).scalar()
+        return newest.where(~F.col(_DEL) & (covered.isNull() | (F.col(self.seq) > covered))).select(*self.keys, *self.payload)
 
 
 def run_incremental(stream: DataFrame, dim: IncrementalDimension, checkpoint: str) -> None:

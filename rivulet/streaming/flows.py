@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet.streaming.sources import file_reader
+
 
 def stored_schema(spark: SparkSession, schema_dir: str, infer: Callable[[], StructType]) -> StructType:
     """The schema stored in ``schema_dir``; inferred and stored on first use.
@@ -44,7 +46,7 @@ def csv_header_stream(spark: SparkSession, folder: str, schema_dir: str, *,
                 .csv(folder).schema)
 
     schema = stored_schema(spark, schema_dir, infer)
-    reader = (spark.readStream.schema(schema).option("header", "true")
+    reader = (file_reader(spark, schema).option("header", "true")
               .option("pathGlobFilter", name_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -1,6 +1,8 @@
 """Streaming file sources and sinks.
 
-File streams remember consumed files in their checkpoint, so a rerun reads
+Every file is read once, whatever its age: by default a file stream would
+silently skip files more than a week older than the newest one it has seen, so
+``file_reader`` lifts that limit. File streams remember consumed files in their checkpoint, so a rerun reads
 only new files ("incremental ingestion"), and ``availableNow`` drains what is
 there and stops.  One query writes one sink folder; several flows into one
 target each get their own folder (see ``rivulet.streaming.flows``).
@@ -11,17 +13,25 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rivulet.sources.files import AVRO_FORMAT
 
 
+ANY_AGE = "36500d"
+
+
+def file_reader(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
+    """A reader of new files that also takes files older than those already read."""
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+
+
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: str | StructType, *,
                 options: Mapping[str, object] | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of new files under ``path`` with a fixed schema."""
-    reader = spark.readStream.format(AVRO_FORMAT if fmt == "avro" else fmt).schema(schema)
+    reader = file_reader(spark, schema).format(AVRO_FORMAT if fmt == "avro" else fmt)
     if options:
         reader = reader.options(**{k: (str(v).lower() if isinstance(v, bool) else str(v))
                                    for k, v in options.items()})
@@ -48,18 +58,6 @@ def drain_to_path(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parq
     _raise_if_failed(q)
 
 
-def run_until_idle(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet") -> None:
-    """Run a stream until all input (and any watermark-driven follow-up
-    batch) is processed, then stop it."""
-    q = (df.writeStream.format(fmt).option("checkpointLocation", checkpoint)
-         .outputMode("append").start(path))
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    _raise_if_failed(q)
-
-
 def _raise_if_failed(q: StreamingQuery) -> None:
     err = q.exception()
     if err is not None:

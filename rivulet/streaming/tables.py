@@ -8,7 +8,7 @@ query.  Each version of the table has its own output folder and checkpoint.
 * ``refresh(full=True)`` rebuilds from the sources into a new folder with a
   new checkpoint and repoints the table only after the rebuild succeeded,
   so readers never see a half-built table;
-* a protected table (``pipelines.reset.allowed = false``) ignores full
+* a protected table (table property ``full_refresh.allowed = false``) ignores full
   refreshes: it keeps its rows and its checkpoint, so no input is loaded
   twice.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.sinks.tables import point_table, quote, table_location
 from rivulet.streaming.sources import drain_to_path
 
-RESET_ALLOWED = "pipelines.reset.allowed"
+FULL_REFRESH_ALLOWED = "full_refresh.allowed"
 
 
 @dataclass
@@ -54,7 +54,7 @@ class StreamingTable:
         drain_to_path(self.build(), path, _checkpoint_of(path), partition_by=tuple(self.partition_by))
         props = dict(self.properties)
         if self.protected:
-            props[RESET_ALLOWED] = "false"
+            props[FULL_REFRESH_ALLOWED] = "false"
         point_table(spark, self.name, path, partition_by=self.partition_by,
                     comment=self.comment, properties=props or None)
         return path

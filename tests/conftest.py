@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from rivulet.session import local_session
 
-    session = local_session(cores=8, shuffle_partitions=8, app="rivulet-tests")
+    session = local_session(cores=int(os.environ.get("TEST_CORES", "8")), shuffle_partitions=8, app="rivulet-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,4 +1,4 @@
-"""Change capture on a small hand-made change feed (user names are invented)."""
+"""Change capture on a small feed made up for these tests (members of a rowing club)."""
 
 import random
 
@@ -7,20 +7,27 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from rivulet.operators.cdc import apply_changes, as_of, scd1_batch_metrics
+from rivulet.plans.users import users_at
+from rivulet.streaming.cdc import IncrementalDimension
 
 SCHEMA = "userId BIGINT, name STRING, city STRING, operation STRING, sequenceNum BIGINT, batch INT"
 FEED = [
-    (124, "Raul", "Oaxaca", "INSERT", 1, 1),
-    (123, "Isabel", "Monterrey", "INSERT", 1, 1),
-    (125, "Mercedes", "Tijuana", "INSERT", 2, 2),
-    (126, "Lily", "Cancun", "INSERT", 2, 2),
-    (123, None, None, "DELETE", 6, 3),
-    (125, "Mercedes", "Guadalajara", "UPDATE", 6, 3),
-    (125, "Mercedes", "Mexicali", "UPDATE", 5, 4),
-    (123, "Isabel", "Chihuahua", "UPDATE", 5, 4),
+    (7, "Odile", "Pier 1", "INSERT", 10, 1),
+    (8, "Bram", "Pier 2", "INSERT", 20, 1),
+    (7, "Odile", "Pier 3", "UPDATE", 40, 2),
+    (None, "Guest", "Pier 1", "INSERT", 15, 2),
+    (8, None, None, "DELETE", 50, 2),
+    (7, "Odile K.", "Pier 1", "UPDATE", 30, 3),
+    (9, "Sunniva", None, "INSERT", 60, 3),
+    (8, "Bram", "Pier 9", "UPDATE", 45, 4),
 ]
-TRUNCATE = (None, None, None, "TRUNCATE", 3, 5)
+TRUNCATE = (None, None, None, "TRUNCATE", 35, 5)
 ARGS = dict(delete_when="operation = 'DELETE'", except_columns=["operation"])
+CURRENT = [(None, "Guest", "Pier 1"), (7, "Odile", "Pier 3"), (9, "Sunniva", None)]
+HISTORY = [
+    (None, "Guest", "Pier 1", 15, None),
+    (7, "Odile", "Pier 1", 10, 30), (7, "Odile K.", "Pier 1", 30, 40), (7, "Odile", "Pier 3", 40, None),
+    (8, "Bram", "Pier 2", 20, 45), (8, "Bram", "Pier 9", 45, 50), (9, "Sunniva", None, 60, None)]
 
 
 def feed(spark, rows):
@@ -28,93 +35,113 @@ def feed(spark, rows):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_type1(spark):
     got = apply_changes(feed(spark, FEED), ["userId"], "sequenceNum", scd_type=1, **ARGS)
-    assert rows(got) == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+    assert rows(got) == sorted(CURRENT, key=str)
 
 
 def test_type1_truncate(spark):
     got = apply_changes(feed(spark, FEED + [TRUNCATE]), ["userId"], "sequenceNum", scd_type="1",
                         truncate_when="operation = 'TRUNCATE'", **ARGS)
-    assert rows(got) == [(125, "Mercedes", "Guadalajara")]
+    assert rows(got) == sorted(CURRENT[1:], key=str)
 
 
 def test_type1_ignores_order_and_replays(spark):
     shuffled = FEED + FEED[:3]
     random.Random(7).shuffle(shuffled)
     got = apply_changes(feed(spark, shuffled), ["userId"], "sequenceNum", scd_type=1, **ARGS)
-    assert rows(got) == [(124, "Raul", "Oaxaca"), (125, "Mercedes", "Guadalajara"), (126, "Lily", "Cancun")]
+    assert rows(got) == sorted(CURRENT, key=str)
 
 
-def test_type2_history(spark):
+def test_type2_history_and_lookups(spark):
     got = apply_changes(feed(spark, FEED), ["userId"], "sequenceNum", scd_type=2, **ARGS)
-    assert rows(got) == [
-        (123, "Isabel", "Chihuahua", 5, 6), (123, "Isabel", "Monterrey", 1, 5),
-        (124, "Raul", "Oaxaca", 1, None),
-        (125, "Mercedes", "Guadalajara", 6, None), (125, "Mercedes", "Mexicali", 5, 6),
-        (125, "Mercedes", "Tijuana", 2, 5), (126, "Lily", "Cancun", 2, None)]
-
-
-def test_type2_tracked_city(spark):
-    data = [(1, "a", "X", "INSERT", 1, 1), (1, "b", "X", "UPDATE", 2, 1), (1, "c", "Y", "UPDATE", 3, 1),
-            (1, None, None, "DELETE", 4, 1), (1, "d", "Y", "INSERT", 5, 1), (1, "e", None, "UPDATE", 6, 1),
-            (1, "f", None, "UPDATE", 7, 1)]
-    got = apply_changes(feed(spark, data), ["userId"], "sequenceNum", scd_type=2,
-                        track_columns=["city"], **ARGS)
-    assert rows(got) == [(1, "b", "X", 1, 3), (1, "c", "Y", 3, 4), (1, "d", "Y", 5, 6), (1, "f", None, 6, None)]
-
-
-def test_as_of(spark):
-    hist = apply_changes(feed(spark, FEED), ["userId"], "sequenceNum", scd_type=2, **ARGS)
-    assert rows(as_of(hist, 5, ["userId"], ["name", "city"])) == [
-        (123, "Isabel", "Chihuahua"), (124, "Raul", "Oaxaca"), (125, "Mercedes", "Mexicali"), (126, "Lily", "Cancun")]
-
-
-@pytest.mark.parametrize("bad", [(124, "Other", "Oaxaca", "UPDATE", 1, 1), (124, "Raul", "Oaxaca", "UPDATE", None, 1)])
+    assert rows(got) == sorted(HISTORY, key=str)
+    for point in (5, 30, 49, 50):
+        valid = [r[:3] for r in HISTORY if r[3] <= point and (r[4] is None or r[4] > point)]
+        assert rows(as_of(got, point, ["userId"], ["name", "city"])) == sorted(valid, key=str)
+        assert rows(users_at(feed(spark, FEED), point)) == sorted(valid, key=str)
+
+
+def tracked_versions(changes):
+    """The versions of one key by walking its changes, as (name, city, start, end)."""
+    done, version = [], None
+    for seq, op, name, city in sorted(changes):
+        if version and (op == "DELETE" or city != version[1]):
+            done.append((*version, seq))
+            version = None
+        if op != "DELETE":
+            version = (name, city, seq) if version is None else (name, *version[1:])
+    return done + ([(*version, None)] if version else [])
+
+
+def many_changes():
+    """Random changes of which one key has most, with replays."""
+    rng = random.Random(11)
+    made = []
+    for key, n in [(7, 1500), (None, 20), *((100 + k, 5) for k in range(30))]:
+        for seq in rng.sample(range(1, 100_000), n):
+            gone = seq % 13 == 0
+            made.append((key, None if gone else f"n{seq}", None if gone else rng.choice(["a", "b", None]),
+                         "DELETE" if gone else "UPDATE", seq, seq % 3))
+    return made + made[:40]
+
+
+def by_key(changes):
+    found = {}
+    for key, name, city, op, seq, _ in set(changes):
+        found.setdefault(key, []).append((seq, op, name, city))
+    return found
+
+
+def test_type2_tracked_city_with_one_dominant_key(spark):
+    changes = many_changes()
+    want = [(k, *v) for k, own in by_key(changes).items() for v in tracked_versions([(s, o, n, c) for s, o, n, c in own])]
+    got = apply_changes(feed(spark, changes), ["userId"], "sequenceNum", scd_type=2, track_columns=["city"], **ARGS)
+    assert rows(got) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("kind", [dict(scd_type=1, truncate_when="operation = 'TRUNCATE'"), dict(scd_type=2),
+                                  dict(scd_type=2, track_columns=["city"])])
+def test_every_micro_batch_equals_the_batch_result(spark, tmp_path, kind):
+    changes = FEED + ([TRUNCATE] if kind["scd_type"] == 1 else [])
+    dim = IncrementalDimension(spark, str(tmp_path), ["userId"], "sequenceNum", payload=["name", "city"],
+                               delete_when="operation = 'DELETE'", **kind)
+    for epoch in range(1, max(r[5] for r in changes) + 1):
+        for _ in range(1 + (epoch == 3)):  # one micro-batch is replayed
+            dim.apply_batch(feed(spark, [r for r in changes if r[5] == epoch]), epoch)
+        so_far = feed(spark, [r for r in changes if r[5] <= epoch])
+        assert rows(dim.read()) == rows(apply_changes(so_far, ["userId"], "sequenceNum", **kind, **ARGS))
+
+
+@pytest.mark.parametrize("bad", [(7, "Other", "Pier 1", "UPDATE", 10, 1), (7, "Odile", "Pier 1", "UPDATE", None, 1)])
 def test_conflicts_fail(spark, bad):
     df = apply_changes(feed(spark, FEED + [bad]), ["userId"], "sequenceNum", scd_type=1, **ARGS)
     with pytest.raises((CapturedException, PySparkException)):
         df.collect()
 
 
-def test_batch_metrics(spark):
-    df = spark.createDataFrame(FEED, SCHEMA)
-    got = scd1_batch_metrics(df, ["userId"], "sequenceNum", "batch", ["name", "city"],
-                             delete_when="operation = 'DELETE'")
-    assert rows(got) == [(1, 2, 0), (2, 2, 0), (3, 1, 1), (4, 0, 0)]
-
-
-def test_batch_metrics_truncate_removes_everyone(spark):
-    df = spark.createDataFrame(FEED + [(None, None, None, "TRUNCATE", 7, 5)], SCHEMA)
-    got = scd1_batch_metrics(df, ["userId"], "sequenceNum", "batch", ["name", "city"],
+def metrics(changes):
+    """Upserted and deleted keys of each batch, from the type 1 state before and after it."""
+    counts, before = [], {}
+    for batch in sorted({r[5] for r in changes}):
+        seen = [r for r in changes if r[5] <= batch]
+        cleared = max((r[4] for r in seen if r[3] == "TRUNCATE"), default=0)
+        last = {}
+        for r in sorted((r for r in seen if r[3] != "TRUNCATE" and r[4] > cleared), key=lambda r: r[4]):
+            last[r[0]] = r
+        state = {k: r[1:3] for k, r in last.items() if r[3] != "DELETE"}
+        counts.append((batch, sum(before.get(k) != v for k, v in state.items()), len(before.keys() - state.keys())))
+        before = state
+    return counts
+
+
+@pytest.mark.parametrize("extra", [[], [TRUNCATE], [(None, None, None, "TRUNCATE", 70, 5), (7, "Odile", "Pier 4", "INSERT", 80, 6),
+                                                    (None, None, None, "TRUNCATE", 65, 7), (None, None, None, "TRUNCATE", 90, 9)]])
+def test_batch_metrics(spark, extra):
+    changes = FEED + extra
+    got = scd1_batch_metrics(spark.createDataFrame(changes, SCHEMA), ["userId"], "sequenceNum", "batch", ["name", "city"],
                              delete_when="operation = 'DELETE'", truncate_when="operation = 'TRUNCATE'")
-    assert rows(got) == [(1, 2, 0), (2, 2, 0), (3, 1, 1), (4, 0, 0), (5, 0, 3)]
-
-
-def test_type2_with_one_dominant_key_matches_brute_force(spark):
-    rng = random.Random(11)
-    rows = []
-    for s in rng.sample(range(1, 100_000), 3000):
-        rows.append((7, f"n{s}", "c", "DELETE" if s % 13 == 0 else "UPDATE", s, 1))
-    for k in range(50):
-        for s in rng.sample(range(1, 100_000), 5):
-            rows.append((1000 + k, "x", None, "INSERT", s, 1))
-    rows += rows[:40]  # replayed changes
-    got = apply_changes(feed(spark, rows), ["userId"], "sequenceNum", scd_type=2, **ARGS)
-    by_key = {}
-    for k, n, c, op, s, _ in set(rows):
-        by_key.setdefault(k, []).append((s, op, n, c))
-    want = []
-    for k, changes in by_key.items():
-        changes.sort()
-        for i, (s, op, n, c) in enumerate(changes):
-            if op != "DELETE":
-                want.append((k, n, c, s, changes[i + 1][0] if i + 1 < len(changes) else None))
-    assert rows_sorted(got) == sorted(want, key=str)
-
-
-def rows_sorted(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
+    assert rows(got) == metrics(changes)

@@ -4,11 +4,17 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from rivulet.loading.copy_into import copy_into, loaded_paths, read_target
 from rivulet.loading.validate import validate_json_lines
+from rivulet.functions.scalar import sanitize_columns
+from rivulet.sinks.tables import append_by_position, save_new_table
 from rivulet.sources.csv_headers import read_csv_own_headers
+from rivulet.sources.files import AVRO_FORMAT, read_csv_infer, read_csv_strict
 from rivulet.sources.manifest import file_manifest
+from rivulet.streaming.flows import csv_header_stream, read_flows, run_flow
 
 
 def write(root, rel, text):
@@ -66,7 +72,67 @@ def test_crash_between_data_and_bookkeeping_adds_no_duplicate(spark, landing):
 def test_validate_reports_per_file(spark, landing):
     got = {r["file_path"]: (r["lines"], r["bad_lines"], r["valid"])
            for r in validate_json_lines(spark, landing, ["src"]).collect()}
-    assert got == {"src/a.json": (3, 1, False), "src/sub dir/b 1.json": (1, 0, True)}
+    assert got == {"src/a.json": (3, 1, False), "src/sub dir/b 1.json": (1, 0, True), "src/empty.json": (0, 0, True)}
+
+
+def test_only_whole_json_objects_load(spark, landing):
+    # Lines made up for the test: an array, text after an object, two objects, cut-off text.
+    write(landing, "odd/x [1].json", '{"u": "ok"}\n[{"u": "array"}]\n{"u": "more"} xyz\n{"u": 1}{"u": 2}\n{"u": \n')
+    copy_into(spark, f"{landing}/odd-target", f"{landing}/odd", "json", format_options={"mode": "DROPMALFORMED"})
+    assert [tuple(r) for r in read_target(spark, f"{landing}/odd-target").collect()] == [("ok",)]
+    (report,) = validate_json_lines(spark, landing, ["odd"]).collect()
+    assert (report["lines"], report["bad_lines"]) == (5, 4)
+
+
+def test_corrupt_files_stay_eligible_and_load_once_when_repaired(spark, landing):
+    source, target = f"{landing}/avro", f"{landing}/avro-target"
+    args = dict(schema="v INT", skip_corrupt=True, name_glob="*.avro")
+    write(landing, "avro/1.avro", b"not an avro file")  # deliberately corrupt
+    for _ in range(2):
+        copy_into(spark, target, source, "avro", **args)
+        assert read_target(spark, target, "v INT").count() == 0 and loaded_paths(spark, target).count() == 0
+    spark.createDataFrame([(5,)], "v INT").coalesce(1).write.format(AVRO_FORMAT).save(f"{landing}/good")
+    (good,) = [f for f in os.listdir(f"{landing}/good") if f.endswith(".avro")]
+    with open(f"{landing}/good/{good}", "rb") as repaired:
+        write(landing, "avro/1.avro", repaired.read())
+    crc = f"{source}/.1.avro.crc"
+    assert not os.path.exists(crc)
+    for _ in range(2):
+        copy_into(spark, target, source, "avro", **args)
+    assert [r["v"] for r in read_target(spark, target).collect()] == [5]
+
+
+def test_late_older_files_are_read_once(spark, landing):
+    def run():
+        stream = csv_header_stream(spark, f"{landing}/drops", f"{landing}/state/_schema")
+        run_flow(stream, f"{landing}/flows", "north", f"{landing}/state/_checkpoint", ["id"])
+        return sorted(r["id"] for r in read_flows(spark, f"{landing}/flows", ["id"]).collect())
+
+    write(landing, "drops/new.csv", "id\n1\n")
+    assert run() == ["1"]
+    write(landing, "drops/old.csv", "id\n2\n")
+    os.utime(f"{landing}/drops/old.csv", (1_600_000_000, 1_600_000_000))
+    assert run() == ["1", "2"]
+    assert run() == ["1", "2"]
+
+
+def test_strict_csv_aborts_on_a_bad_record(spark, landing):
+    for name, record in (("short", "1"), ("long", "1,a,b"), ("mistyped", "x,a")):
+        write(landing, f"strict/{name}.csv", f"n,t\n2,b\n{record}\n")
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_csv_strict(spark, f"{landing}/strict/{name}.csv", "n INT, t STRING").collect()
+
+
+def test_new_tables_are_not_overwritten_and_appends_go_by_position(spark, landing):
+    write(landing, "types/a.csv", "Some Number,t\n1,x\n")
+    df = sanitize_columns(read_csv_infer(spark, f"{landing}/types"))
+    save_new_table(spark, df, "typed_numbers", f"{landing}/tables")
+    assert spark.table("typed_numbers").dtypes == [("Some_Number", "int"), ("t", "string")]
+    with pytest.raises(ValueError):
+        save_new_table(spark, df, "typed_numbers", f"{landing}/tables")
+    append_by_position(spark, spark.createDataFrame([("2", 5)], "anything STRING, other INT"), "typed_numbers")
+    assert sorted(map(tuple, spark.table("typed_numbers").collect())) == [(1, "x"), (2, "5")]
+    spark.sql("DROP TABLE typed_numbers")
 
 
 def test_csv_own_headers(spark, landing):
