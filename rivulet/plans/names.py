@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.scalar import sanitize_columns
 from rivulet.operators.quality import fail_on_violation, observe_rules, quality_report
 from rivulet.session import scratch_dir
-from rivulet.sinks.tables import point_table, write_version
-from rivulet.sources.files import read_table_file
+from rivulet.sinks.tables import point_table, save_new_table, write_version
+from rivulet.sources.files import read_csv_infer, read_table_file
 
 COUNTED_RULES = {"valid_first_name": "first_name IS NOT NULL"}
 FAILING_RULES = {"valid_count": "count > 0"}
@@ -81,6 +82,12 @@ def publish_prepared_checked(spark: SparkSession, raw: DataFrame, root: str,
     return spark.table(name)
 
 
+def import_names(spark: SparkSession, csv_folder: str, root: str, name: str = "names_import") -> None:
+    """Save the CSV export, with types inferred from it and underscores in column
+    names, as a table that must not exist yet."""
+    save_new_table(spark, sanitize_columns(read_csv_infer(spark, csv_folder)), name, root)
+
+
 # Jobs over a folder of input tables (``<tables_dir>/name_counts.parquet``).
 
 def names_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ taken by position and ``year`` widened to DOUBLE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.columns import cast_by_position
 from rivulet.session import scratch_dir
-from rivulet.sinks.tables import publish
+from rivulet.sinks.tables import append_by_position, create_external_table, publish
 from rivulet.sources.files import read_table_file
 from rivulet.streaming.sources import drain_to_path, file_stream
 
@@ -43,6 +43,16 @@ def prepare_songs(spark: SparkSession, raw: DataFrame, root: str, name: str = "p
     return spark.table(name)
 
 
+def append_prepared(spark: SparkSession, raw: DataFrame, processed_at: Column, root: str,
+                    name: str = "prepared_song_history") -> DataFrame:
+    """Append the prepared rows of newly arrived ``raw`` rows to table ``name``, by
+    column position; the table is created once, with its declared columns."""
+    if not spark.catalog.tableExists(name):
+        create_external_table(spark, name, "parquet", root, PREPARED_SCHEMA)
+    append_by_position(spark, raw.select(*PREPARED_SOURCE, processed_at), name)
+    return spark.table(name)
+
+
 def dj_list(prepared: DataFrame) -> DataFrame:
     """Songs in four-four time with tempo 100 to 140 (bounds included)."""
     return (prepared.where((F.col("time_signature") == 4) & F.col("tempo").between(100, 140))
