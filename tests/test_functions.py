@@ -2,12 +2,17 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from rivulet.functions.scalar import hash_sample, iso_date_or_null, sanitize_columns, utc_date
+from rivulet.functions.envelope import parse_envelope
+from rivulet.functions.scalar import (decimal_or_null, hash_sample, is_json_object, iso_date_or_null, regexp_sanitize,
+                                      sanitize_columns, utc_date)
 from rivulet.operators.joins import interval_inner_join
 from rivulet.plans.ads import click_through_daily
+from rivulet.sources.kafka import kafka_options
 
 
 def test_iso_dates(spark):
@@ -83,3 +88,31 @@ def test_click_through_daily_brute_force(spark):
         n, c = want.get(k, (0, 0))
         want[k] = (n + 1, c + int(hit))
     assert got == want
+
+
+def test_whole_json_objects_only(spark):
+    texts = ['{"a": 1}', ' {} ', '[{"a": 1}]', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": ', '1', '', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    assert [r[0] for r in df.select(is_json_object("t")).collect()] == [True, True] + [False] * 7
+
+
+def test_text_to_numbers_and_names(spark):
+    df = spark.createDataFrame([(" 12.345 ", "a-b c.d"), ("n/a", "é1"), (None, None)], "n STRING, s STRING")
+    got = df.select(decimal_or_null("n"), regexp_sanitize("s")).collect()
+    assert [tuple(r) for r in got] == [(Decimal("12.35"), "a_b_c_d"), (None, "_1"), (None, None)]
+
+
+def test_message_envelopes_take_clock_and_user(spark):
+    # A reading made up for the test.
+    rows = [(b"1", b'{"device_id": 1, "timestamp": 1709251200999}', "t", dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc))]
+    df = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, timestamp TIMESTAMP")
+    row = parse_envelope(df, processed_at=F.lit("2024-04-01").cast("timestamp"), user="loader").first()
+    assert row["etl_user"] == "loader" and row["etl_processed_timestamp"] == dt.datetime(2024, 4, 1)
+    assert row["parsed_records"]["device_id"] == 1 and "value" not in row
+
+
+def test_message_bus_options():
+    got = kafka_options("host:9093", "telemetry", sasl_jaas_config="made up for the test", max_offsets_per_trigger=500)
+    assert got["failOnDataLoss"] == "true" and got["maxOffsetsPerTrigger"] == "500" and got["subscribe"] == "telemetry"
+    assert got["kafka.security.protocol"] == "SASL_SSL" and got["startingOffsets"] == "earliest"
+    assert "kafka.sasl.jaas.config" not in kafka_options("host:9092", "telemetry")
