@@ -11,7 +11,7 @@ with very many neighbours.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rivulet.llm.staging import written
@@ -39,8 +39,11 @@ def _smallest_known(links: DataFrame) -> DataFrame:
     return written(links.groupBy("a").agg(F.min("b").alias("smallest")).withColumnRenamed("a", "node"), "smallest")
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _written_links(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The distinct links, written, with their number and a checksum taken on the way."""
+    state = Observation()
+    counts = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("checksum")
+    return written(links.distinct().observe(state, *counts), "links"), state.get
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -51,10 +54,9 @@ def components(links: DataFrame) -> DataFrame:
     ``component_id`` is the smallest node of the component.
     """
     a, b = links.columns
-    links = written(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-                    .where(f"a > b AND `{a}` IS NOT NULL AND `{b}` IS NOT NULL").distinct(), "links")
-    state = _state(links)
-    while state[0]:
+    links, state = _written_links(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                    .where(f"a > b AND `{a}` IS NOT NULL AND `{b}` IS NOT NULL"))
+    while state["n"]:
         both = links.union(links.select("b", "a"))
         known = _smallest_known(both)
         larger = (both.join(known, F.col("a") == F.col("node")).where("b > a")
@@ -62,8 +64,8 @@ def components(links: DataFrame) -> DataFrame:
         larger = written(larger.distinct(), "links")
         known = _smallest_known(larger)
         smaller = larger.join(known, F.col("a") == F.col("node")).where("b > smallest").select("b", "smallest")
-        links = written(known.select("node", "smallest").union(smaller).toDF("a", "b").distinct(), "links")
-        before, state = state, _state(links)
+        before = state
+        links, state = _written_links(known.select("node", "smallest").union(smaller).toDF("a", "b"))
         if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
