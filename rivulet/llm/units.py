@@ -28,6 +28,10 @@ def keyed(documents: DataFrame, id_col: str) -> DataFrame:
                             F.xxhash64(F.col(id_col), F.col("text").cast("string")).alias("row_key"))
 
 
+def normal_words(text: str) -> list[bytes]:
+    return text.encode().translate(_WORDS).split()
+
+
 def unit_words(text: str, separator: str) -> Iterator[tuple[int, int, int, list[bytes]]]:
     """Number, start, length (in characters) and normalised words of every unit that has a word."""
     start = 0
@@ -51,9 +55,11 @@ def without_units(documents: DataFrame, removed: DataFrame, separator: str, id_c
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64(
         F.col(id_col), F.col("text").cast("string")).alias("row_key"))
     whole = F.col("document")["text"].cast("string")
-    parts = F.split(whole, separator, -1)
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed")["unit"])
-    kept = F.array_join(F.transform(numbers, lambda n: F.get(parts, n)), separator)
-    return rows.join(lists, F.col("row_key") == F.col("of"), "left").select(
+    # A hash join: sorting would move every text once more.
+    joined = rows.join(lists.hint("shuffle_hash"), F.col("row_key") == F.col("of"), "left").select(
+        "document", "removed", F.when(F.col("removed").isNotNull(), F.split(whole, separator, -1)).alias("parts"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed")["unit"])
+    kept = F.array_join(F.transform(numbers, lambda n: F.get("parts", n)), separator)
+    return joined.select(
         "document", F.when(F.col("removed").isNull(), whole).otherwise(kept).alias("kept_text"),
         F.coalesce("removed", F.array().cast(lists.schema["removed"].dataType)).alias("removed"))

@@ -53,19 +53,25 @@ def test_simhash_of_odd_documents(spark):
     assert simhash_dedup.simhash_groups(documents.limit(0)).count() == 0
 
 
-def test_repeated_lines_go_and_their_places_stay(spark):
+PASSAGE = "A passage that was pasted into many texts. It has a second sentence of some length. Short one."
+
+
+def test_repeated_lines_and_sentences_go_and_their_places_stay(spark):
     rows = [(2, "Same line HERE\nown words of two\nsame, line here"), (1, "x\nsame line here!\r\n\nx"), (3, None), (4, "Same line here"),
-            (None, "own words of two"), (5, ""), (2, "Same line HERE\nown words of two\nsame, line here")]
+            (None, "own words of two"), (5, ""), (2, "Same line HERE\nown words of two\nsame, line here"),
+            (6, "Own start. " + PASSAGE), (7, "Other words. " + PASSAGE + " And an end."), (8, "Last. " + PASSAGE + "\nx")]
     documents = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id BIGINT, text STRING, removed STRING")
     got = unit_dedup.without_repeated_units(documents).collect()
     kept = {r["document"]["doc_id"]: r["kept_text"] for r in got}
     assert len(got) == len(rows)
-    assert kept == {2: "", 1: "x\nsame line here!\r\n\nx", 3: None, 4: "", None: "own words of two", 5: ""}
+    assert kept == {2: "", 1: "x\nsame line here!\r\n\nx", 3: None, 4: "", None: "own words of two", 5: "", 6: "Own start. " + PASSAGE,
+                    7: "Other words. Short one. And an end.", 8: "Last. Short one.\nx"}
     for r in got:
+        text, left, at = r["document"]["text"], "", 0
         assert r["document"]["removed"] == "clash"
-        for unit in r["removed"]:
-            text = r["document"]["text"]
-            assert text[unit["start"]:unit["start"] + unit["length"]] == text.split("\n")[unit["unit"]]
+        for span in r["removed"]:
+            left, at = left + text[at:span["start"]], span["stop"]
+        assert (left + (text or "")[at:]).split() == (r["kept_text"] or "").split()
     assert unit_dedup.without_repeated_units(documents.limit(0)).count() == 0
 
 
