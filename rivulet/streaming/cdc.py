@@ -38,13 +38,14 @@ class IncrementalDimension:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str, *,
                  payload: Sequence[str], delete_when: str | Column | None = None,
                  truncate_when: str | Column | None = None, scd_type: int = 1,
-                 track_columns: Sequence[str] | None = None, buckets: int = 64):
+                 track_columns: Sequence[str] | None = None, buckets: int = 16):
         if scd_type == 2 and truncate_when is not None:
             raise ValueError("truncates are supported for type 1 tables only")
         self.spark, self.root = spark, root.rstrip("/")
         self.keys, self.seq, self.payload = list(keys), sequence_by, list(payload)
         self.delete_when, self.truncate_when = delete_when, truncate_when
-        self.scd_type, self.tracked, self.buckets = scd_type, list(track_columns or ()), buckets
+        # Type 1 reads only the truncates back from the log, so it needs no buckets.
+        self.scd_type, self.tracked, self.buckets = scd_type, list(track_columns or ()), 1 if scd_type == 1 else buckets
         self.log_path, self.target_path = f"{self.root}/log", f"{self.root}/target"
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -54,7 +55,7 @@ class IncrementalDimension:
             F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
         changes = changes.withColumns({BUCKET: bucket, EPOCH: F.lit(epoch_id).cast("long")}).persist()
         try:
-            (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (changes.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET, EPOCH).parquet(self.log_path))
             changed = changes.where(~F.col(_TRUNC)).drop(BUCKET, EPOCH, _TRUNC)
             if changed.isEmpty():
