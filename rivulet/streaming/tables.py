@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.sinks.tables import point_table, quote, table_location
@@ -39,10 +38,7 @@ class StreamingTable:
     properties: dict[str, str] = field(default_factory=dict)
 
     def _current(self, spark: SparkSession) -> str | None:
-        try:
-            return table_location(spark, self.name)
-        except (AnalysisException, ValueError):
-            return None
+        return table_location(spark, self.name) if spark.catalog.tableExists(self.name) else None
 
     def refresh(self, spark: SparkSession, full: bool = False) -> str:
         """Run the table's query; returns the output folder now in use."""
