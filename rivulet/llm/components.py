@@ -35,8 +35,11 @@ def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = lower
 
 
-def _smallest_known(links: DataFrame) -> DataFrame:
-    return written(links.groupBy("a").agg(F.min("b").alias("smallest")).withColumnRenamed("a", "node"), "smallest")
+def _smallest_known(links: DataFrame) -> tuple[DataFrame, int]:
+    """The smallest neighbour in column b of every node in column a, written, and their number."""
+    state = Observation()
+    known = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("smallest"))
+    return written(known.observe(state, F.count(F.lit(1)).alias("n")), "smallest"), state.get["n"]
 
 
 def _written_links(links: DataFrame) -> tuple[DataFrame, dict]:
@@ -58,14 +61,15 @@ def components(links: DataFrame) -> DataFrame:
                     .where(f"a > b AND `{a}` IS NOT NULL AND `{b}` IS NOT NULL"))
     while state["n"]:
         both = links.union(links.select("b", "a"))
-        known = _smallest_known(both)
+        known, _ = _smallest_known(both)
         larger = (both.join(known, F.col("a") == F.col("node")).where("b > a")
                   .select(F.col("b").alias("a"), F.least("a", "smallest").alias("b")))
-        larger = written(larger.distinct(), "links")
-        known = _smallest_known(larger)
-        smaller = larger.join(known, F.col("a") == F.col("node")).where("b > smallest").select("b", "smallest")
         before = state
-        links, state = _written_links(known.select("node", "smallest").union(smaller).toDF("a", "b"))
+        links, state = _written_links(larger)
+        known, nodes = _smallest_known(links)
+        if nodes < state["n"]:  # else every node knows one smaller neighbour only, and has nothing to pass on
+            smaller = links.join(known, F.col("a") == F.col("node")).where("b > smallest").select("b", "smallest")
+            links, state = _written_links(known.select("node", "smallest").union(smaller).toDF("a", "b"))
         if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
