@@ -91,11 +91,27 @@ def test_near_copies_of_lines(spark):
     kept = {r["document"]["doc_id"]: r["kept_text"] for r in line_dedup.without_near_copies(documents).collect()}
     assert all(kept[n] == texts[n] for n in (*range(30), 60, 61, 62)) and kept[63] == ""
     assert all(kept[n] in ("", texts[n]) for n in range(30, 60))
-    # A changed word in 80 moves about three of 64 bits, so most near copies share two of five blocks.
-    assert sum(kept[n] == "" for n in range(30, 60)) >= 20
+    assert sum(kept[n] == "" for n in range(30, 60)) >= 29
     assert line_dedup.without_near_copies(documents.limit(0)).count() == 0
 
 
+def test_lines_with_a_fifth_of_their_words_exchanged_are_near_copies(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    texts = []
+    for size in (5, 10, 20, 40, 100):
+        base = [[word() for _ in range(size)] for _ in range(40)]
+        changed = [{n: word() for n in rng.sample(range(size), size // 5)} for _ in base]
+        texts += [" ".join(w) for w in base] + [" ".join(new.get(n, w) for n, w in enumerate(words)) for words, new in zip(base, changed)]
+    texts += ["four words stand here", "four words now stand here"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    kept = {r["document"]["doc_id"]: r["kept_text"] for r in line_dedup.without_near_copies(documents).collect()}
+    for first in range(0, 400, 80):
+        assert all(kept[n] == texts[n] for n in range(first, first + 40))
+        assert sum(kept[n] == "" for n in range(first + 40, first + 80)) >= 36
+    assert kept[400] == texts[400] and kept[401] == ""
+
+
 @pytest.mark.parametrize("run, far", [(64, 16), (64, 0)])
 def test_rows_that_meet_in_a_bucket(run, far):
     rng = np.random.default_rng(6)
