@@ -18,10 +18,18 @@ from rivulet.llm.simhash_dedup import simhash_groups
 from rivulet.llm.staging import written
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``row_id``, written so that they keep it: ids may be null or repeat."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("row_id", F.col("document.text").alias("text"))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row number is not among the rejected ones."""
+    return rows.join(rejected.select("row_id"), "row_id", "left_anti").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,13 +46,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    return _without(docs, simhash_groups(docs).where("doc_id <> component_id"))
+    """One document of every group of near copies: the smallest id, those without one last."""
+    rows = _numbered(docs)
+    groups = written(simhash_groups(_texts(rows), id_col="row_id").select("row_id", "component_id"), "groups")
+    place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("doc_id"), "row_id")
+    placed = groups.join(rows.select("row_id", place.alias("place")), "row_id")
+    best = placed.groupBy("component_id").agg(F.min("place").alias("best"))
+    return _without(rows, placed.join(best, "component_id").where("place.row_id <> best.row_id"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    return _without(docs, find_passages(docs, jobs.table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
+    rows = _numbered(docs)
+    found = find_passages(_texts(rows), jobs.table(spark, tables_dir, "benchmark"), id_col="row_id")
+    return _without(rows, found.where("n_hit > 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
