@@ -8,8 +8,9 @@ fingerprints that share a variant are linked.
 A fingerprint has 2,081 variants for ``r = 2``. Those which agree in their first
 bits go to the same task, so only one row is shuffled for each such prefix, and
 the receiving task writes out the variants that begin with it. The number of
-prefix bits follows from the fullest prefix, which keeps groups small when many
-fingerprints lie close together. Equal fingerprints are one node of the search,
+prefix bits follows from the fullest prefix; where 20 bits leave too many variants
+in one group, that group alone is divided by further bits, again and again. This
+keeps groups small when many fingerprints lie close together. Equal fingerprints are one node of the search,
 and fingerprints that share a variant are chained instead of paired; the distance
 is checked for every link of a chain. A task passes on one link a fingerprint.
 """
@@ -17,7 +18,7 @@ is checked for every link of a chain. A task passes on one link a fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -34,6 +35,8 @@ _HASH = partial(xxhash.xxh64_intdigest, seed=42)
 BITS = 64
 #: Shingles counted at once, which bounds memory for very long texts.
 _CHUNK = 1 << 15
+#: Bits by which the prefix of an overfull group grows.
+_STEP = 8
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -94,6 +97,28 @@ def _links_in_prefix(prints: np.ndarray, prefix: int, bits: int, flips: list[np.
     return np.stack([prints[linked], prints[root[linked]]], axis=1)
 
 
+def _linked(spread: DataFrame, bits: int, radius: int, max_distance: int) -> DataFrame:
+    """The links found in each group of (simhash, head), where ``head`` is a prefix of ``bits`` bits."""
+    flips = [masks(BITS - bits, radius - distance) for distance in range(radius + 1)]
+
+    def linked(key: tuple, rows: pa.Table) -> pa.Table:
+        found = _links_in_prefix(np.sort(rows.column("simhash").to_numpy().view(np.uint64)), key[0].as_py(), bits, flips, max_distance)
+        return pa.table({"a": found[:, 0].copy().view(np.int64), "b": found[:, 1].copy().view(np.int64)})
+
+    return spread.select("simhash", "head").groupBy("head").applyInArrow(linked, "a bigint, b bigint")
+
+
+def _divided(spread: DataFrame, bits: int, radius: int) -> DataFrame:
+    """(simhash, head) with prefixes longer by ``_STEP`` bits, for all variants that begin with the old ones."""
+    own = F.shiftrightunsigned("simhash", BITS - bits - _STEP)
+    changes = F.array(*(F.lit(int(m)).cast("bigint") for m in masks(_STEP, radius)))
+    away = F.bit_count(F.shiftrightunsigned(own, _STEP).bitwiseXOR(F.col("head")))
+    left = F.filter(changes, lambda m: F.bit_count(m) + away <= radius)
+    tail = own.bitwiseAND(F.lit((1 << _STEP) - 1).cast("bigint"))
+    return spread.select("simhash", F.explode(F.transform(
+        left, lambda m: F.shiftleft("head", _STEP).bitwiseOR(tail.bitwiseXOR(m)))).alias("head"))
+
+
 def close_links(prints: DataFrame, max_distance: int, prefix_rows: int = 2000) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_distance`` bits, by way of others or directly."""
     radius = (max_distance + 1) // 2
@@ -110,13 +135,19 @@ def close_links(prints: DataFrame, max_distance: int, prefix_rows: int = 2000) -
     own = F.shiftrightunsigned("simhash", BITS - bits) if bits else F.lit(0).cast("bigint")
     spread = distinct.select("simhash", F.explode(F.transform(F.array(*map(F.lit, heads)), lambda m: own.bitwiseXOR(m.cast("bigint")))).alias("head"))
 
-    flips = [masks(BITS - bits, radius - distance) for distance in range(radius + 1)]
-
-    def linked(key: tuple, rows: pa.Table) -> pa.Table:
-        found = _links_in_prefix(np.sort(rows.column("simhash").to_numpy().view(np.uint64)), key[0].as_py(), bits, flips, max_distance)
-        return pa.table({"a": found[:, 0].copy().view(np.int64), "b": found[:, 1].copy().view(np.int64)})
-
-    return spread.groupBy("head").applyInArrow(linked, "a bigint, b bigint")
+    links = []
+    # A prefix with so many fingerprints of its own and in all others around it gets no more variants than this.
+    most = prefix_rows * len(masks(BITS, radius))
+    while (fullest or 0) > prefix_rows and bits + _STEP < BITS:
+        sizes = F.array(*(F.lit(len(masks(BITS - bits, radius - d))) for d in range(radius + 1)))
+        away = F.bit_count(F.shiftrightunsigned("simhash", BITS - bits).bitwiseXOR(F.col("head")))
+        full = written(spread.groupBy("head").agg(F.sum(F.get(sizes, away)).alias("n")).where(F.col("n") > most).select("head"), "full")
+        if full.isEmpty():
+            break
+        links.append(_linked(spread.join(full, "head", "left_anti"), bits, radius, max_distance))
+        spread = written(_divided(spread.join(full, "head", "left_semi"), bits, radius), "divided")
+        bits += _STEP
+    return reduce(DataFrame.union, links, _linked(spread, bits, radius, max_distance))
 
 
 def simhash_groups(documents: DataFrame, shingle: int = 4, max_distance: int = 4, id_col: str = "doc_id",

@@ -43,6 +43,18 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert smallest_reachable(set(prints), linked) == smallest_reachable(set(prints), pairs)
 
 
+def test_crowded_fingerprints_are_divided_into_small_groups(spark):
+    rng = np.random.default_rng(3)
+    # All have the same first 20 bits.
+    prints = sorted({0xABCDE << 44 | sum(1 << int(b) for b in rng.choice(44, rng.integers(0, 7), replace=False)) for _ in range(300)})
+    rows = spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in prints], "simhash BIGINT")
+    found = simhash_dedup.close_links(rows, 4, prefix_rows=5)
+    linked = [tuple(int(np.int64(x).view(np.uint64)) for x in r) for r in found.collect()]
+    pairs = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    assert smallest_reachable(prints, linked) == smallest_reachable(prints, pairs)
+    assert found._jdf.queryExecution().analyzed().toString().count("FlatMapGroupsInArrow") > 1
+
+
 def test_simhash_of_odd_documents(spark):
     rows = [(5, "One two  three four five"), (4, "one TWO three\nfour five"), (9, None), (8, " \n"), (7, ""), (7, ""), (6, "one"),
             (3, "word " * 100_000)]
