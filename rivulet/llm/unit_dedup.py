@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from rivulet.llm.staging import written
 from rivulet.llm.units import keyed, normal_words
 
-_SENTENCE_END = re.compile(r"(?<=[.!?]) +(?=\S)")
+_SENTENCE_END = re.compile(r"(?<=[.!?]) +(?=\S)|(?:(?<=[。！？｡])|(?<=[。！？｡][」』”’）])) *(?=[^\s。！？｡」』”’）])")
+#: Letters of scripts that put no space between words: Thai to Tibetan, Burmese, Khmer, kana and ideographs.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _size(text: str, words: list[bytes]) -> int:
+    """The number of words, or of letters where a script does not separate words."""
+    return len(words) if text.isascii() else max(len(words), len(_UNSPACED.findall(text)))
 
 
 def unit_places(text: str, separator: str, min_words: int, min_sentence_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
@@ -31,10 +38,10 @@ def unit_places(text: str, separator: str, min_words: int, min_sentence_words: i
         stop = min(start + len(line) + len(separator), len(text))
         if len(words := normal_words(line)) >= min_words:
             yield start, stop, words
-        if len(words) > min_sentence_words:
+        if _size(line, words) > min_sentence_words:
             ends = [m.end() for m in _SENTENCE_END.finditer(line)]
             for a, b in zip([0, *ends], [*ends, len(line)]) if ends else ():
-                if len(words := normal_words(line[a:b])) >= min_sentence_words:
+                if (words := normal_words(line[a:b])) and _size(line[a:b], words) >= min_sentence_words:
                     yield start + a, start + b, words
         start = stop
 
@@ -77,13 +84,14 @@ def hashed_units(documents: DataFrame, separator: str, min_words: int, min_sente
     return keyed(documents, id_col).mapInArrow(hashed, f"id {kind}, row_key bigint, start bigint, stop bigint, digest binary")
 
 
-def without_repeated_units(documents: DataFrame, separator: str = "\n", min_words: int = 3, min_sentence_words: int = 5,
+def without_repeated_units(documents: DataFrame, separator: str = "\n", min_words: int = 1, min_sentence_words: int = 5,
                            id_col: str = "doc_id") -> DataFrame:
     """Every document with ``kept_text`` and ``removed`` (start and stop in the original text).
 
-    Documents rank by id, those without one first. Lines of fewer than
-    ``min_words`` words and sentences of fewer than ``min_sentence_words`` stay:
-    list marks, headings and short phrases repeat without repeating content. A
+    Documents rank by id, those without one first. Every line with a word is
+    compared, unless ``min_words`` asks for more. Within a line, sentences of
+    fewer than ``min_sentence_words`` words stay, as short phrases repeat without
+    repeating content; in scripts without spaces, letters count as words. A
     null text stays null; a text whose units all go becomes empty; in rows with
     the same id, equal units at the same place all stay or all go. All columns of
     ``documents`` come as one struct, ``document``, so that no names can clash.

@@ -76,8 +76,8 @@ def test_repeated_lines_and_sentences_go_and_their_places_stay(spark):
     got = unit_dedup.without_repeated_units(documents).collect()
     kept = {r["document"]["doc_id"]: r["kept_text"] for r in got}
     assert len(got) == len(rows)
-    assert kept == {2: "", 1: "x\nsame line here!\r\n\nx", 3: None, 4: "", None: "own words of two", 5: "", 6: "Own start. " + PASSAGE,
-                    7: "Other words. Short one. And an end.", 8: "Last. Short one.\nx"}
+    assert kept == {2: "", 1: "x\nsame line here!\r", 3: None, 4: "", None: "own words of two", 5: "", 6: "Own start. " + PASSAGE,
+                    7: "Other words. Short one. And an end.", 8: "Last. Short one."}
     for r in got:
         text, left, at = r["document"]["text"], "", 0
         assert r["document"]["removed"] == "clash"
@@ -87,6 +87,14 @@ def test_repeated_lines_and_sentences_go_and_their_places_stay(spark):
     assert unit_dedup.without_repeated_units(documents.limit(0)).count() == 0
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    rows = [(1, "Menu\n今日は天気がとても良いです\nHome page"), (2, "menu\n今日は天気がとても良いです\nHome page\nown"),
+            (3, "猫が庭で眠っています。彼は毎朝公園を走ります。"), (4, "別の文がここにあります。彼は毎朝公園を走ります。")]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = {r["document"]["doc_id"]: r["kept_text"] for r in unit_dedup.without_repeated_units(documents).collect()}
+    assert kept == {1: rows[0][1], 2: "own", 3: rows[2][1], 4: "別の文がここにあります。"}
+
+
 def test_paragraphs(spark):
     documents = spark.createDataFrame([(1, "a b c\nd\n\ne f g"), (2, "A B C\nD\n\nother words now")], "doc_id BIGINT, text STRING")
     got = {r["document"]["doc_id"]: r["kept_text"] for r in unit_dedup.without_repeated_units(documents, "\n\n").collect()}
