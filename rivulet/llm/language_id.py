@@ -33,16 +33,18 @@ def count_contexts(documents: DataFrame, max_bytes: int) -> DataFrame:
     """(lang, code, n): how often a byte followed a context, for each language.
 
     About ``max_bytes`` of text a language are counted, from documents chosen by
-    a hash of their text. Rows without language or text teach nothing.
+    a hash of their text; the one with the smallest hash always counts, so that
+    every language is learned. Rows without language or text teach nothing.
     """
     texts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where(
         "lang IS NOT NULL AND text <> ''")
     size = F.octet_length("text")
-    totals = texts.groupBy("lang").agg(F.sum(size).alias("bytes"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    totals = texts.groupBy("lang").agg(F.sum(size).alias("bytes"), F.min(place).alias("lowest"))
     # Languages are few; each contributes texts whose hash lies below its share.
-    shares = F.broadcast(totals.select(F.col("lang").alias("of"), F.least(F.lit(1.0), max_bytes / F.col("bytes")).alias("share")))
+    shares = F.broadcast(totals.select(F.col("lang").alias("of"), "lowest", F.least(F.lit(1.0), max_bytes / F.col("bytes")).alias("share")))
     chosen = texts.join(shares, F.col("lang") == F.col("of")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("lang", "text")
+        (place < F.col("share") * 1_000_000) | (place == F.col("lowest"))).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
