@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rivulet.llm.mixture_packing import pack_mixture, round_robin, sequence_lengths
+from rivulet.llm.tokens import RankTokenizer
 from rivulet.llm.token_totals import TokenTotals, count_tokens, signed_totals
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -72,3 +73,10 @@ def test_totals_follow_signed_changes(spark, tmp_path):
     assert read() == {(None, "de"): (1, 0), ("b", None): (2, 6)}
     with pytest.raises(ValueError):
         signed_totals()
+
+
+def test_long_white_space_has_the_ids_of_the_named_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    ours = RankTokenizer(RANKS)
+    for text in (f"a{' ' * 2_000_000}b", f"end {chr(10) * 300_000}", f"{' ' * 150_000}{chr(10)}x {chr(9) * 120_000} y"):
+        assert np.frombuffer(ours.encode(text), ours.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
