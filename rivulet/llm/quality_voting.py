@@ -51,11 +51,20 @@ def term_counts(text: str | None) -> np.ndarray:
     return counts
 
 
-def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    terms = np.log1p(counts) * weights
+def _sublinear(counts: np.ndarray) -> np.ndarray:
+    """The logarithms of the counts; column 0 keeps the share of repeated words."""
+    terms = np.log1p(counts)
+    terms[..., 0] = counts[..., 0]
+    return terms
+
+
+def _weighted(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weigh sublinear counts in place, so that a large sample is held once."""
+    repeats = _REPEATS * terms[:, 0]
+    terms *= weights
     terms[:, 0] = 0
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
-    terms[:, 0] = _REPEATS * counts[:, 0]
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms)), 1e-9)[:, None]
+    terms[:, 0] = repeats
     return terms
 
 
@@ -84,30 +93,33 @@ def fit_neighbours(documents: DataFrame, labels: DataFrame, per_label: int = 200
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [term_counts(t.as_py()).astype(np.float16).tobytes() for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["counts", "label"])
+            rows = [_sublinear(term_counts(t.as_py())).astype(np.float16).tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["terms", "label"])
 
-    rows = sample.select("text", "label").mapInArrow(counted, "counts binary, label int").orderBy("label", "counts").collect()
+    rows = sample.select("text", "label").mapInArrow(counted, "terms binary, label int").orderBy("label", "terms").collect()
     if not rows:
         return Neighbours(np.ones(COLUMNS, np.float32), np.zeros((COLUMNS, 1), np.float32), np.zeros((1, 1), np.float32),
                           np.zeros(1, np.float32), 0.5)
-    counts = np.minimum(np.stack([np.frombuffer(r["counts"], np.float16) for r in rows]).astype(np.float32), 6e4)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
-    terms = _weighted(counts, weights)
+    known_labels = np.array([r["label"] for r in rows], np.float32)
+    terms = np.empty((len(rows), COLUMNS), np.float32)
+    for n in range(len(rows)):
+        terms[n], rows[n] = np.frombuffer(rows[n]["terms"], np.float16), None
+    weights = (np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1).astype(np.float32)
+    _weighted(terms, weights)
     # Randomised subspace iteration: the leading directions need only a few thin products.
     basis = np.random.default_rng(0).standard_normal((COLUMNS, min(dimensions + 16, len(terms)))).astype(np.float32)
     for _ in range(4):
         basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
     _, _, turned = np.linalg.svd(terms @ basis, full_matrices=False)
     projection = (basis @ turned.T)[:, :dimensions]
-    return Neighbours(weights, projection, _unit(terms @ projection), np.array([r["label"] for r in rows], np.float32),
+    return Neighbours(weights, projection, _unit(terms @ projection), known_labels,
                       shares.get(1, 0) / sum(shares.values()))
 
 
 def vote(model: Neighbours, texts: list[str | None], neighbours: int) -> np.ndarray:
     """Scores from 0 to 1: the similarity-weighted share of neighbours with label 1."""
-    counts = np.minimum(np.stack([term_counts(t) for t in texts]), 6e4)
-    similar = _unit(_weighted(counts, model.weights) @ model.projection) @ model.vectors.T
+    terms = _sublinear(np.stack([term_counts(t) for t in texts]))
+    similar = _unit(_weighted(terms, model.weights) @ model.projection) @ model.vectors.T
     neighbours = min(neighbours, similar.shape[1])
     nearest = np.argpartition(-similar, neighbours - 1, axis=1)[:, :neighbours]
     weights = np.maximum(np.take_along_axis(similar, nearest, 1), 0).astype(np.float64) ** 4
