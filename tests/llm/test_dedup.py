@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from rivulet.llm import embedding_dedup, line_dedup, simhash_dedup, unit_dedup
 from rivulet.llm.components import components
@@ -132,15 +131,50 @@ def test_lines_with_a_fifth_of_their_words_exchanged_are_near_copies(spark):
     assert kept[400] == texts[400] and kept[401] == ""
 
 
-@pytest.mark.parametrize("run, far", [(64, 16), (64, 0)])
-def test_rows_that_meet_in_a_bucket(run, far):
-    rng = np.random.default_rng(6)
-    key = np.sort(np.concatenate([rng.integers(0, 40, 60), np.full(150, 50)]))
-    simhash = rng.integers(0, 2**62, len(key))
-    met = line_dedup._met(key, simhash, far)
-    for i in range(len(key)):
-        partners = [j for j in range(len(key)) if j != i and key[j] == key[i] and int(simhash[i] ^ simhash[j]).bit_count() <= far]
-        assert met[i] or not partners
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_line_groups_equal_all_pairs(spark):
+    """Lines with a common template, edited copies of copies, and lines of their own."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    lines = []
+    for _ in range(12):
+        line = [word() for _ in range(rng.choice([9, 14, 30]))]
+        for _ in range(12):  # each is a copy of the one before with a word exchanged, left out or added
+            at = rng.randrange(len(line))
+            line = [*line[:at], *rng.choice([[word()], [], [line[at], word()]]), *line[at + 1:]]
+            lines.append(line)
+    lines += [["posted", "by", "somebody", "called", word(), "on", "day", word(), word(), word()] for _ in range(60)]
+    lines = [list(line) for line in {tuple(line) for line in lines}]
+    documents = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(lines)], "doc_id BIGINT, text STRING")
+    hashed = line_dedup.hashed_lines(documents, "doc_id", 10)
+    number = {r["digest"]: r["id"] for r in hashed.select("digest", "id").collect()}
+    groups = {number[r["node"]]: r["component_id"] for r in line_dedup.line_groups(hashed, 0.8).collect()}
+    links = [(a, b) for a in range(len(lines)) for b in range(a)
+             if edit_distance(lines[a], lines[b]) <= int(0.2 * max(len(lines[a]), len(lines[b])) + 1e-9)]
+    roots = smallest_reachable(range(len(lines)), links)
+    together = [(a, b) for a in range(len(lines)) for b in range(a) if roots[a] == roots[b]]
+    found = [(a, b) for a in groups for b in groups if b < a and groups[a] == groups[b]]
+    assert not set(found) - set(together)
+    assert len(found) >= 0.95 * len(together)
+
+
+def test_very_long_and_repeated_lines(spark):
+    rng = random.Random(13)
+    long = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000)]
+    near = [w if n % 50 else "changed" for n, w in enumerate(long)]
+    rows = [(1, " ".join(long)), (2, " ".join(near)), (None, "a line without an id here"), (None, "a line without an id here"),
+            (4, "A line without an id, here"), (5, " ".join(reversed(long)))]
+    documents = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id BIGINT, text STRING, digest STRING")
+    kept = [(r["document"]["doc_id"], r["kept_text"]) for r in line_dedup.without_near_copies(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(1, rows[0][1]), (2, ""), (None, rows[2][1]), (None, rows[2][1]), (4, ""), (5, rows[5][1])], key=str)
 
 
 def test_vectors_equal_all_pairs(spark):
