@@ -15,7 +15,7 @@ from rivulet.llm.decontamination import find_passages
 from rivulet.llm.line_dedup import without_near_copies
 from rivulet.llm.quality_voting import quality_score
 from rivulet.llm.simhash_dedup import simhash_groups
-from rivulet.llm.staging import written
+from rivulet.llm.staging import temporary_tables, written
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near copies: the smallest id, those without one last."""
     rows = _numbered(docs)
-    groups = written(simhash_groups(_texts(rows), id_col="row_id").select("row_id", "component_id"), "groups")
+    with temporary_tables(spark) as lasting:
+        groups = lasting(simhash_groups(_texts(rows), id_col="row_id").select("row_id", "component_id"), "groups")
     place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("doc_id"), "row_id")
     placed = groups.join(rows.select("row_id", place.alias("place")), "row_id")
     best = placed.groupBy("component_id").agg(F.min("place").alias("best"))
