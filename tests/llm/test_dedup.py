@@ -169,7 +169,7 @@ def test_line_groups_equal_all_pairs(spark):
 def test_very_long_and_repeated_lines(spark):
     rng = random.Random(13)
     long = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000)]
-    near = [w if n % 50 else "changed" for n, w in enumerate(long)]
+    near = [w if n % 700 else "changed" for n, w in enumerate(long)]
     rows = [(1, " ".join(long)), (2, " ".join(near)), (None, "a line without an id here"), (None, "a line without an id here"),
             (4, "A line without an id, here"), (5, " ".join(reversed(long)))]
     documents = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id BIGINT, text STRING, digest STRING")
