@@ -55,12 +55,3 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
         for path in mine:
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    It does so when their plans are garbage collected, which can take half an
-    hour; until then a job with several large shuffles keeps all of them on disk.
-    """
-    spark._jvm.System.gc()
