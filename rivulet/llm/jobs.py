@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixture_packing, quality_voting,
-                         simhash_dedup, unit_dedup, url_filter)
+from rivulet.llm import (decontamination, embedding_dedup, filter_audit, importance_sampling, language_id, line_dedup,
+                         mixture_packing, quality_voting, recurrent_lm, simhash_dedup, unit_dedup, url_filter)
 
 #: Which hosts and paths of the crawl to take.
 URL_RULES = [
@@ -99,3 +99,24 @@ def documents_without_near_copies(spark: SparkSession, tables_dir: str) -> DataF
 
 def _kept(documents: DataFrame) -> DataFrame:
     return documents.select("document.doc_id", F.col("kept_text").alias("text"), F.size("removed").alias("n_removed"), "removed")
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    drawn = importance_sampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in all orders of application."""
+    documents, failures = filter_audit.text_failures(table(spark, tables_dir, "documents"))
+    part = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    counts = filter_audit.mask_counts(documents, table(spark, tables_dir, "labels"), failures, part)
+    return filter_audit.audit_filters(counts, "ABCDE")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model learned from six sevenths of them."""
+    documents = table(spark, tables_dir, "documents")
+    scored = recurrent_lm.likelihoods(documents, learn=fold(7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
