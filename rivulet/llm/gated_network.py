@@ -19,7 +19,9 @@ from typing import NamedTuple
 import numpy as np
 
 SLOTS = 64
-_STEPS, _LANES = 32, 256
+_STEPS, _LANES, _TRAINED_LANES = 32, 256, 128
+#: Words of a text that training reads in one go.
+_PIECE = 1024
 #: Larger numbers than this are not put into exponentials.
 _MOST = np.float32(60)
 
@@ -154,11 +156,16 @@ class Network:
             total += np.bincount(owner[real], self._predict(states[real], targets[real])[0], len(documents))
         return total
 
-    def train(self, documents: Sequence[np.ndarray], rate: float = 0.1) -> None:
-        """One pass of truncated backpropagation over the documents."""
+    def train(self, documents: Sequence[np.ndarray], rate: float = 0.2) -> None:
+        """One pass of truncated backpropagation over the documents.
+
+        Long ones are cut, so that all lanes are in use until the end; the pieces
+        begin with a new state.
+        """
+        pieces = [d[first:first + _PIECE] for d in documents for first in range(0, len(d), _PIECE)]
         flat, step = np.zeros_like(self.weights), np.empty_like(self.weights)
         gradient = self._views(flat)
-        for words, goes_on, targets, owner, h in self._windows(documents, lanes=_LANES):
+        for words, goes_on, targets, owner, h in self._windows(pieces, lanes=_TRAINED_LANES):
             states, seen = self._run(words, goes_on, h[0])
             h[0] = states[-1]
             real = owner >= 0

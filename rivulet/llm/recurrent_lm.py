@@ -27,7 +27,7 @@ _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 #: No word is empty, so this stands for the end of a text.
 _END = _HASH(b"")
 #: Shares of the documents, in sixteenths, that the training rounds take.
-_ROUNDS = (1, 1, 2, 4, 8)
+_ROUNDS = (1, 3, 4, 8)
 _PIECES = 32
 
 
@@ -158,7 +158,7 @@ def likelihoods(documents: DataFrame, learn: Column, *, listed: int = 60_000, le
         kind = ranked.schema["id"].dataType.simpleString()
         own = ranked.select("row", "id", "learned", "n_tokens", "ranks")
         scores = own.mapInArrow(scored, f"row bigint, id {kind}, learned boolean, n_tokens bigint, base double, net double")
-        joined = scores.join(others, F.col("row") == F.col("in"), "left")
+        joined = written(scores, "scores").join(others, F.col("row") == F.col("in"), "left")
         n_others, log_sum = F.coalesce("n_others", F.lit(0)), F.coalesce("logs", F.lit(0.0))
         known = F.col("n_tokens") - n_others + F.coalesce("found", F.lit(0)) if tokens else F.lit(0).cast("bigint")
         return lasting(joined.select(
