@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.scalar import is_json_object
+from rivulet.functions.scalar import is_json_object, utc_date
+from rivulet.operators.columns import conform
 from rivulet.sinks.tables import publish
 from rivulet.streaming.flows import stored_schema
 from rivulet.streaming.sources import drain_to_path, file_reader
@@ -54,3 +55,10 @@ def gold_user_counts(spark: SparkSession, silver: str, root: str, name: str = "e
     counts = spark.read.parquet(silver).groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"))
     publish(spark, counts, name, root)
     return spark.table(name)
+
+
+def events_by_channel(events: DataFrame) -> DataFrame:
+    """Events and distinct users per UTC day, channel and type; missing or unreadable values form groups of their own."""
+    wanted = conform(events, "user_id bigint, event_type string, ts string, channel string")
+    return wanted.groupBy(utc_date(F.try_to_timestamp("ts")).alias("day"), "channel", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.manifest import file_manifest
-from rivulet.streaming.flows import csv_header_stream, read_flows, run_flow
+from rivulet.streaming.flows import csv_header_stream, follow_flows, read_flows, run_flow
 from rivulet.streaming.sources import file_reader
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status"]
@@ -73,3 +73,23 @@ def positional_union_stream(spark: SparkSession, orders_root: str, regions: Sequ
     for s in streams[1:]:
         union = union.union(s)
     return union
+
+
+LEDGER = {"order_id": "BIGINT", "customer_id": "BIGINT", "order_date": "DATE", "amount": "DECIMAL(18,2)", "status": "STRING"}
+
+
+def update_ledger(spark: SparkSession, target: str, ledger: str, run: int) -> None:
+    """Append the orders that the ledger has not had yet, typed, under the number of this run.
+
+    Text that does not fit its column's type gives NULL and the row stays.
+    """
+    def append(orders: DataFrame, batch_id: int) -> None:
+        typed = [F.col(c).try_cast(t).alias(c) for c, t in LEDGER.items()]
+        orders.select(F.col("flow").alias("region"), *typed, F.lit(run).alias("ledger_run")).write.mode("overwrite").parquet(
+            f"{ledger}/data/batch_id={batch_id}")
+
+    follow_flows(spark, target, ORDER_COLUMNS, append, f"{ledger}/_checkpoint")
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    return spark.read.parquet(f"{ledger}/data").drop("batch_id")

@@ -6,6 +6,10 @@ writes its own partition of the target: each micro-batch overwrites
 same folder (no duplicates), a flow can be added later with its own
 checkpoint without reprocessing the others, and a flow's rows stay after the
 flow itself is retired.  Columns are aligned by name.
+
+After its rows a micro-batch writes a commit record.  ``follow_flows`` streams
+these records instead of the files, so a downstream job gets each micro-batch
+once, also if a flow had to repeat it, and rows of flows added later as well.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.streaming.sources import file_reader
+from rivulet.streaming.sources import drain_batches, file_reader
 
 
 def stored_schema(spark: SparkSession, schema_dir: str, infer: Callable[[], StructType]) -> StructType:
@@ -53,19 +57,49 @@ def csv_header_stream(spark: SparkSession, folder: str, schema_dir: str, *,
     return reader.csv(folder)
 
 
+COMMITS = "flow STRING, batch_id BIGINT"
+
+
+def _commits(target: str) -> str:
+    return f"{target.rstrip('/')}_commits"
+
+
 def run_flow(stream: DataFrame, target: str, flow: str, checkpoint: str,
              columns: Sequence[str]) -> None:
     """Drain ``stream`` into the target as flow ``flow`` and stop."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, record = batch.sparkSession, f"{_commits(target)}/{flow}-{batch_id}"
+        if _exists(spark, record):
+            return  # written and committed before the run stopped
         (batch.select(*[F.col(f"`{c}`") if c in batch.columns else F.lit(None).cast("string").alias(c)
                         for c in columns])
          .write.mode("overwrite").parquet(f"{target}/flow={flow}/batch_id={batch_id}"))
+        spark.createDataFrame([(flow, batch_id)], COMMITS).coalesce(1).write.mode("overwrite").json(record)
+
+    drain_batches(stream, write_batch, checkpoint)
+
+
+def _exists(spark: SparkSession, record: str) -> bool:
+    try:
+        return not spark.read.schema(COMMITS).json(record).isEmpty()
+    except AnalysisException:
+        return False
+
+
+def follow_flows(spark: SparkSession, target: str, columns: Sequence[str], handle: Callable[[DataFrame, int], None],
+                 checkpoint: str, max_commits: int = 1000) -> None:
+    """Hand the rows (``flow`` and ``columns``) of every micro-batch not seen before to ``handle``, and stop."""
+    commits = (file_reader(spark, COMMITS).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", str(max_commits))
+               .json(_commits(target)))
+
+    def read(batch: DataFrame, batch_id: int) -> None:
+        # At most ``max_commits`` names.
+        folders = [f"{target}/flow={c['flow']}/batch_id={c['batch_id']}" for c in batch.collect()]
+        schema = "flow STRING, " + ", ".join(f"`{c}` STRING" for c in columns)
+        if folders:
+            handle(spark.read.schema(schema).option("basePath", target).parquet(*folders).select("flow", *columns), batch_id)
 
-    q = (stream.writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    drain_batches(commits, read, checkpoint)
 
 
 def read_flows(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ target each get their own folder (see ``rivulet.streaming.flows``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -58,6 +58,17 @@ def drain_to_path(df: DataFrame, path: str, checkpoint: str, *, fmt: str = "parq
     _raise_if_failed(q)
 
 
+def drain_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every available micro-batch and its number to ``handle``, then stop.
+
+    A micro-batch whose handling did not end comes again with its number, so
+    ``handle`` should replace what it wrote under that number.
+    """
+    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    _raise_if_failed(q)
+
+
 def _raise_if_failed(q: StreamingQuery) -> None:
     err = q.exception()
     if err is not None:

@@ -142,3 +142,22 @@ def test_csv_own_headers(spark, landing):
     df = read_csv_own_headers(spark, f"{landing}/csv", ["key", "index", "textData"], n_fields=3)
     got = sorted((tuple(r[:3]) for r in df.collect()), key=str)
     assert got == sorted([("1", "0", "a"), ("2", "1", "b"), ("3", "2", "c"), (None, None, None)], key=str)
+
+
+def test_misfits_by_file_and_column(spark, tmp_path):
+    """Files whose headers differ, checked against a typed table; values are made up for the test."""
+    from pyspark.sql.types import StructType
+
+    from rivulet.loading.validate import report_misfits
+
+    (tmp_path / "a.csv").write_text("id,day,amount\n1,2024-02-29, 12.5\n2,2024-02-30,x\n3,2024-01-01 10:00:00,-.5\n,29-02-2024,12345\n")
+    (tmp_path / "b.csv").write_text("amount,extra\n1.,z\n,\n.,\n")
+    (tmp_path / "c.csv").write_text("id,n\n")
+    target = StructType.fromDDL("id STRING, day DATE, amount DECIMAL(6,2), n INT")
+    got = {(r["file"][-5], r["column_name"]): (r["found_in"], r["filled_values"], r["bad_values"])
+           for r in report_misfits(spark, str(tmp_path), target, n_fields=3).collect()}
+    assert got == {
+        ("a", "id"): ("both", 3, 0), ("a", "day"): ("both", 4, 2), ("a", "amount"): ("both", 4, 2), ("a", "n"): ("target", 0, 0),
+        ("b", "amount"): ("both", 2, 1), ("b", "extra"): ("file", 1, 0), ("b", "id"): ("target", 0, 0), ("b", "day"): ("target", 0, 0),
+        ("b", "n"): ("target", 0, 0), ("c", "id"): ("both", 0, 0), ("c", "n"): ("both", 0, 0), ("c", "day"): ("target", 0, 0),
+        ("c", "amount"): ("target", 0, 0)}

@@ -30,6 +30,8 @@ MORE = [
     (telemetry.telemetry_quality_metrics, telemetry.TELEMETRY_QUALITY_METRICS_SQL),
     (telemetry.telemetry_daily_device_counts, telemetry.TELEMETRY_DAILY_DEVICE_COUNTS_SQL),
     (contracts.contracts_annual_by_type, contracts.CONTRACTS_ANNUAL_BY_TYPE_SQL),
+    (contracts.contracts_type_tables, contracts.CONTRACTS_TYPE_TABLES_SQL),
+    (telemetry.devices_gone_silent, telemetry.DEVICES_GONE_SILENT_SQL),
     (ads.ad_click_through_daily, ads.AD_CLICK_THROUGH_DAILY_SQL),
 ]
 
