@@ -108,7 +108,7 @@ def test_type2_tracked_city_with_one_dominant_key(spark):
 def test_every_micro_batch_equals_the_batch_result(spark, tmp_path, kind):
     changes = FEED + ([TRUNCATE] if kind["scd_type"] == 1 else [])
     dim = IncrementalDimension(spark, str(tmp_path), ["userId"], "sequenceNum", payload=["name", "city"],
-                               delete_when="operation = 'DELETE'", **kind)
+                               delete_when="operation = 'DELETE'", buckets=4, merge_every=2, **kind)
     for epoch in range(1, max(r[5] for r in changes) + 1):
         for _ in range(1 + (epoch == 3)):  # one micro-batch is replayed
             dim.apply_batch(feed(spark, [r for r in changes if r[5] == epoch]), epoch)
@@ -145,3 +145,22 @@ def test_batch_metrics(spark, extra):
     got = scd1_batch_metrics(spark.createDataFrame(changes, SCHEMA), ["userId"], "sequenceNum", "batch", ["name", "city"],
                              delete_when="operation = 'DELETE'", truncate_when="operation = 'TRUNCATE'")
     assert rows(got) == metrics(changes)
+
+
+def test_updates_are_counted_merged_and_checked(spark, tmp_path):
+    changes = FEED + [(None, None, None, "TRUNCATE", 35, 5), (7, "Odile", "Pier 3", "UPDATE", 90, 6),
+                      (9, "Sunniva", "Pier 2", "UPDATE", 91, 6), (None, None, None, "TRUNCATE", 95, 7), (4, "Late", None, "INSERT", 94, 8)]
+    dim = IncrementalDimension(spark, str(tmp_path), ["userId"], "sequenceNum", payload=["name", "city"], delete_when="operation = 'DELETE'",
+                               truncate_when="operation = 'TRUNCATE'", buckets=4, merge_every=2)
+    for epoch in range(1, 9):
+        for _ in range(2):  # every micro-batch is replayed
+            dim.apply_batch(feed(spark, [r for r in changes if r[5] == epoch]), epoch)
+        updates = dim.updates().select("_epoch", "num_upserted_rows", "num_deleted_rows", "table_rows").orderBy("_epoch").collect()
+        assert [tuple(u)[:3] for u in updates] == metrics([r for r in changes if r[5] <= epoch])
+        assert updates[-1]["table_rows"] == dim.read().count()
+    kept = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "rows").glob("_epoch=*"))
+    assert kept[0] > 1 and len(list((tmp_path / "merged").iterdir())) <= 2
+    with pytest.raises(ValueError):
+        dim.apply_batch(feed(spark, FEED[:1]), 3)
+    with pytest.raises((CapturedException, PySparkException)):  # differs from a change of the first micro-batch
+        dim.apply_batch(feed(spark, [(7, "Other", "Pier 1", "UPDATE", 10, 9)]), 9)
