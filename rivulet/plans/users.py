@@ -15,6 +15,7 @@ from rivulet.operators.cdc import apply_changes, scd1_batch_metrics, version_as_
 from rivulet.session import scratch_dir
 from rivulet.sinks.tables import publish
 from rivulet.sources.files import read_table_file
+from rivulet.streaming.cdc import IncrementalDimension
 
 KEYS = ["userId"]
 SEQUENCE = "sequenceNum"
@@ -41,6 +42,13 @@ def scd1(feed: DataFrame) -> DataFrame:
                          truncate_when=TRUNCATE_WHEN, except_columns=["operation"], scd_type=1)
 
 
+def daily_dimension(spark: SparkSession, root: str) -> IncrementalDimension:
+    """The type 1 users kept under ``root``; every update records the UTC date on which its changes arrived."""
+    arrived = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    return IncrementalDimension(spark, root, KEYS, SEQUENCE, payload=PAYLOAD, delete_when=DELETE_WHEN, truncate_when=TRUNCATE_WHEN,
+                                delivery=DELIVERY_COLUMNS, describe={"update_date": F.max(arrived)})
+
+
 def scd2(feed: DataFrame, track_columns: list[str] | None = None) -> DataFrame:
     """Type 2 user history (truncate markers are not part of a history)."""
     changes = changes_only(feed).where(F.col("operation") != "TRUNCATE")

@@ -2,14 +2,14 @@
 
 Layout of a dimension, all under one folder::
 
-    log/_bucket=<b>/_epoch=<e>     the changes of each micro-batch
-    rows/_epoch=<e>/_bucket=<b>    the rows of the keys that a micro-batch changed
+    log/[_bucket=<b>/]_epoch=<e>   the changes of each micro-batch (in buckets for type 2, which reads them again)
+    rows/_epoch=<e>                the rows of the keys that a micro-batch changed
     merged/<id>/_bucket=<b>        one row set a key: older epochs without superseded rows
     updates/_epoch=<e>             one row: what the dimension consists of after the epoch
 
 Every micro-batch is handled by ``IncrementalDimension.apply_batch``.  Changes
-fall into hash buckets of their keys, and only the buckets of changed keys are
-read.  Type 1 compares the micro-batch with the keys' latest changes; type 2
+fall into hash buckets of their keys.  Only the buckets of changed keys are read,
+and the few epochs that are not merged yet.  Type 1 compares the micro-batch with the keys' latest changes; type 2
 computes the keys' histories anew from the log.  The ``updates`` row is written
 last and readers start from the newest one, so they see an update whole or not
 at all, and a replayed micro-batch changes nothing.
@@ -55,7 +55,7 @@ class IncrementalDimension:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sequence_by: str, *,
                  payload: Sequence[str], delete_when: str | Column | None = None,
                  truncate_when: str | Column | None = None, scd_type: int = 1,
-                 track_columns: Sequence[str] | None = None, buckets: int = 64, merge_every: int = 8,
+                 track_columns: Sequence[str] | None = None, buckets: int = 16, merge_every: int = 8,
                  delivery: Sequence[str] = (), describe: Mapping[str, Column] | None = None):
         if scd_type == 2 and truncate_when is not None:
             raise ValueError("truncates are supported for type 1 tables only")
@@ -80,8 +80,9 @@ class IncrementalDimension:
             F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
         changes = changes.withColumns({BUCKET: bucket, EPOCH: F.lit(epoch_id).cast("long")}).persist()
         try:
-            (changes.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET, EPOCH).parquet(f"{self.root}/log"))
+            logged, folders = (changes, [EPOCH]) if self.scd_type == 1 else (changes.hint("rebalance", BUCKET), [BUCKET, EPOCH])
+            (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*folders).parquet(f"{self.root}/log"))
             seen = changes.agg(F.collect_set(BUCKET).alias("buckets"), F.min(self.seq).alias("first"), F.max(self.seq).alias("last"),
                                F.max(F.when(F.col(_TRUNC), F.col(self.seq))).alias("truncated")).first()
             base, merged = self._merged_if_due(last)
@@ -96,7 +97,7 @@ class IncrementalDimension:
                 else:
                     rows = self._history(changed, touched)
                 rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
-                rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+                rows.write.mode("overwrite").parquet(path)
                 self._written[epoch_id] = path
             counts = self._counts(path if touched else None, changed, known, last, covered)
             self._record(batch, epoch_id, base, merged, covered, counts)
@@ -187,7 +188,7 @@ class IncrementalDimension:
 
     def _of_keys(self, rows: DataFrame, changed: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
         """The rows whose key is among the changed ones, or is not (NULL is a key like any other)."""
-        wanted = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        wanted = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         return rows.join(wanted, self._same_key(keys, "_k_"), how)
 
     def _same_key(self, keys: list[str], prefix: str) -> Column:
