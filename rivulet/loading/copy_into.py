@@ -2,17 +2,16 @@
 
 Target layout (any Hadoop file system)::
 
-    <target>/data/load_id=<n>/part-*.parquet   rows of load n
+    <target>/data/load_id=<id>/part-*.parquet  rows of one load
     <target>/_load_log/part-*.parquet          (load_id, path, phase)
 
-A load first appends its chosen files to the log as ``planned``, then
-overwrites ``data/load_id=<n>``, then appends a ``committed`` row per file it
-loaded and a ``closed`` row.  If a run stops between the data write and the commit, the next run
-finds the load that is not closed and redoes it with those of its files that no
-other load has committed, overwriting the same folder, so rows are never
-duplicated.  A file is
-identified by its path relative to the source root: an edited file is not
-loaded again.
+Every load has an id of its own.  It appends its chosen files to the log as
+``planned``, writes its folder and then appends a ``committed`` row per file it
+loaded.  Readers take each file's rows from the load that committed it first.
+So a load that stopped halfway adds nothing and its files are loaded again, and
+loads that run at the same time neither lose nor repeat rows: at worst both
+read a file.  A file is identified by its path relative to the source root: an
+edited file is not loaded again.
 
 Files are chosen by anti-joining the source manifest with the committed
 paths.  At most ``max_files_per_load`` paths go to the driver per load; later
@@ -21,6 +20,7 @@ loads in the same call take the rest, so nothing is left behind.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,7 +33,6 @@ from rivulet.sources.files import literal_path, read_files
 from rivulet.sources.manifest import decoded_path, file_manifest, relative_to
 
 SOURCE_FILE = "_source_file"
-LOG_SCHEMA = "load_id INT, path STRING, phase STRING, logged_at TIMESTAMP"
 Reader = Callable[[SparkSession, list[str]], DataFrame]
 
 
@@ -61,7 +60,13 @@ def read_target(spark: SparkSession, target: str, empty_schema: str | None = Non
         if empty_schema is not None:
             return spark.createDataFrame([], empty_schema)
         raise ValueError(f"nothing has been loaded into {target}")
-    return df.drop("load_id", SOURCE_FILE)
+    log = _read_or_none(spark, f"{target}/_load_log")
+    if log is None:
+        return df.drop("load_id", SOURCE_FILE).limit(0)
+    first = (log.where("phase = 'committed'").groupBy("path")
+             .agg(F.min_by("load_id", F.struct("logged_at", "load_id")).alias("_first")))
+    return df.join(first.select(F.col("path").alias("_path"), "_first"),
+                   (F.col(SOURCE_FILE) == F.col("_path")) & (F.col("load_id") == F.col("_first")), "left_semi").drop("load_id", SOURCE_FILE)
 
 
 def loaded_paths(spark: SparkSession, target: str) -> DataFrame:
@@ -73,7 +78,7 @@ def loaded_paths(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _append_log(spark: SparkSession, target: str, load_id: int, paths: DataFrame, phase: str) -> None:
-    (paths.select(F.lit(load_id).cast("int").alias("load_id"), F.col("path"),
+    (paths.select(F.lit(load_id).cast("long").alias("load_id"), F.col("path"),
                   F.lit(phase).alias("phase"), F.current_timestamp().alias("logged_at"))
      .write.mode("append").parquet(f"{target}/_load_log"))
 
@@ -134,63 +139,41 @@ def copy_into(spark: SparkSession, target: str, source: str, fmt: str, *,
             df = df.where(where)
         if select:
             df = df.selectExpr(*select, SOURCE_FILE)
+        df = df.withColumn(SOURCE_FILE, relative_to(F.col(SOURCE_FILE), source))
         df = _align(spark, target, df, merge_schema)
         df.write.mode("overwrite").parquet(f"{target}/data/load_id={load_id}")
         if on_data_written:
             on_data_written(load_id)
         if skip_corrupt:
-            got = (spark.read.parquet(f"{target}/data/load_id={load_id}").select(SOURCE_FILE).distinct()
-                   .select(relative_to(F.col(SOURCE_FILE), source).alias("path")))
+            got = (spark.read.parquet(f"{target}/data/load_id={load_id}")
+                   .select(F.col(SOURCE_FILE).alias("path")).distinct())
             committed = root_paths.join(got, "path", "left_semi")
         else:
             committed = root_paths
         _append_log(spark, target, load_id, committed, "committed")
-        close(load_id)
         return len(full_paths)
 
-    def close(load_id: int) -> None:
-        _append_log(spark, target, load_id, spark.createDataFrame([(None,)], "path STRING"), "closed")
-
-    log = _read_or_none(spark, f"{target}/_load_log")
-    next_id, loads, nfiles = 1, 0, 0
-    if log is not None:
-        next_id = (log.agg(F.max("load_id")).first()[0] or 0) + 1
-        # Only loads that a stopped run left open: one, unless runs stop again and again.
-        unfinished = log.groupBy("load_id").agg(F.max(F.col("phase") == "closed").alias("done")).where("NOT done")
-        for r in unfinished.orderBy("load_id").collect():
-            planned = log.where((F.col("load_id") == r["load_id"]) & (F.col("phase") == "planned")).select("path")
-            elsewhere = log.where((F.col("load_id") != r["load_id"]) & (F.col("phase") == "committed")).select("path")
-            redo = (file_manifest(spark, source).join(planned, "path", "left_semi")
-                    .join(elsewhere, "path", "left_anti").select("path", "full_path").collect())
-            if redo:
-                chosen = spark.createDataFrame([(x["path"],) for x in redo], "path STRING")
-                nfiles += load(r["load_id"], [x["full_path"] for x in redo], chosen)
-                loads += 1
-            else:
-                close(r["load_id"])
-
     candidates = file_manifest(spark, source, glob=pattern, name_glob=name_glob)
     if files is not None:
         candidates = candidates.where(F.col("path").isin(list(files)))
-    first_new_id = next_id
+    loads, nfiles, own_ids = 0, 0, []
     while True:
         # Committed files, plus files already tried by this call (a skipped
         # corrupt file stays eligible for later calls, not for this one).
         done = loaded_paths(spark, target)
-        if next_id > first_new_id:
+        if own_ids:
             tried = (spark.read.parquet(f"{target}/_load_log")
-                     .where((F.col("load_id") >= first_new_id) & (F.col("phase") == "planned"))
-                     .select("path"))
+                     .where(F.col("load_id").isin(own_ids) & (F.col("phase") == "planned")).select("path"))
             done = done.unionByName(tried)
         batch = (candidates.join(done, "path", "left_anti")
                  .orderBy("path").limit(max_files_per_load).select("path", "full_path").collect())
         if not batch:
             break
         chosen = spark.createDataFrame([(b["path"],) for b in batch], "path STRING")
-        _append_log(spark, target, next_id, chosen, "planned")
-        nfiles += load(next_id, [b["full_path"] for b in batch], chosen)
+        own_ids.append(uuid.uuid4().int >> 66)
+        _append_log(spark, target, own_ids[-1], chosen, "planned")
+        nfiles += load(own_ids[-1], [b["full_path"] for b in batch], chosen)
         loads += 1
-        next_id += 1
     return CopyResult(loads, nfiles)
 
 

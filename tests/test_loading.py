@@ -69,6 +69,17 @@ def test_crash_between_data_and_bookkeeping_adds_no_duplicate(spark, landing):
     assert loaded_paths(spark, target).count() == 2
 
 
+def test_loads_at_once_neither_lose_nor_repeat_rows(spark, landing):
+    target, args = f"{landing}/target3", dict(name_glob="*.json", format_options={"mode": "DROPMALFORMED"})
+
+    def meanwhile(load_id):  # a whole second load runs between the first one's data and its commit
+        copy_into(spark, target, f"{landing}/src", "json", **args)
+
+    copy_into(spark, target, f"{landing}/src", "json", on_data_written=meanwhile, **args)
+    assert sorted(r["u"] for r in read_target(spark, target).collect()) == ["x", "y", "z"]
+    assert copy_into(spark, target, f"{landing}/src", "json", **args).files == 0
+
+
 def test_validate_reports_per_file(spark, landing):
     got = {r["file_path"]: (r["lines"], r["bad_lines"], r["valid"])
            for r in validate_json_lines(spark, landing, ["src"]).collect()}
