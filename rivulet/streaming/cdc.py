@@ -30,11 +30,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.cdc import (_DEL, _TRUNC, END_AT, START_AT, _scd2, _scd2_tracked, distinct_changes,
-                                   latest_changes, one_per_sequence)
+                                   one_per_sequence)
 from rivulet.session import delete_folder
 
 BUCKET = "_bucket"
@@ -66,6 +67,7 @@ class IncrementalDimension:
         self.buckets, self.merge_every = buckets, merge_every
         self.delivery, self.describe = list(delivery), dict(describe or {})
         self._written: dict[int, str] = {}
+        self._schemas: dict[str, StructType] = {}
         self._replaced: list[str] = []
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -76,56 +78,61 @@ class IncrementalDimension:
             raise ValueError(f"{self.root} is at epoch {last[EPOCH]}: epoch {epoch_id} belongs to another checkpoint")
         changes = distinct_changes(batch.drop(*self.delivery), self.keys, self.seq, delete_when=self.delete_when,
                                    truncate_when=self.truncate_when)
-        bucket = F.when(F.col(_TRUNC), F.lit(TRUNCATE_BUCKET)).otherwise(
-            F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
-        changes = changes.withColumns({BUCKET: bucket, EPOCH: F.lit(epoch_id).cast("long")}).persist()
-        try:
-            logged, folders = (changes, [EPOCH]) if self.scd_type == 1 else (changes.hint("rebalance", BUCKET), [BUCKET, EPOCH])
-            (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*folders).parquet(f"{self.root}/log"))
-            seen = changes.agg(F.collect_set(BUCKET).alias("buckets"), F.min(self.seq).alias("first"), F.max(self.seq).alias("last"),
-                               F.max(F.when(F.col(_TRUNC), F.col(self.seq))).alias("truncated")).first()
-            base, merged = self._merged_if_due(last)
-            known = self._rows(last, base, merged)
-            covered = max((c for c in (last and last["covered"], seen["truncated"]) if c is not None), default=None)
-            changed = changes.where(~F.col(_TRUNC))
-            touched = [b for b in seen["buckets"] if b != TRUNCATE_BUCKET]
+        bucket = F.when(F.col(_TRUNC), F.lit(TRUNCATE_BUCKET)).otherwise(self._bucket())
+        changes, seen = self._logged(changes.withColumn(BUCKET, bucket), epoch_id)
+        base, merged = self._merged_if_due(last)
+        covered = max((c for c in (last and last["covered"], seen["truncated"]) if c is not None), default=None)
+        changed = changes.where(~F.col(_TRUNC))
+        touched = [b for b in seen["buckets"] if b != TRUNCATE_BUCKET]
+        counted = Observation()
+        if touched:
+            if self.scd_type == 1:
+                known = self._versions(last, base, merged)
+                rows = self._latest(self._with_equal_sequences(changed, touched, seen), changed, known, touched, last, covered)
+                rows = rows.observe(counted, *self._changes_of_rows())
+            else:
+                rows = self._history(changed, touched)
             path = f"{self.root}/rows/{EPOCH}={epoch_id}"
-            if touched:
-                if self.scd_type == 1:
-                    rows = self._latest(self._with_equal_sequences(changed, touched, seen), known, touched, last, covered)
-                else:
-                    rows = self._history(changed, touched)
-                rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
-                rows.write.mode("overwrite").parquet(path)
-                self._written[epoch_id] = path
-            counts = self._counts(path if touched else None, changed, known, last, covered)
-            self._record(batch, epoch_id, base, merged, covered, counts)
-        finally:
-            changes.unpersist()
-
-    def _with_equal_sequences(self, changed: DataFrame, touched: list[int], seen: Row) -> DataFrame:
+            rows.withColumn(BUCKET, self._bucket()).write.mode("overwrite").parquet(path)
+            self._written[epoch_id] = path
+        counts = self._counts(counted.get if touched and self.scd_type == 1 else {}, changed, last, base, merged, covered)
+        self._record(batch, epoch_id, base, merged, covered, counts)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _logged(self, changes: DataFrame, epoch_id: int) -> tuple[DataFrame, dict]:
+        """The changes, written to the log and read from there, with their buckets and range of sequences."""
+        seen = Observation()
+        changes = changes.observe(seen, F.collect_set(BUCKET).alias("buckets"), F.min(self.seq).alias("first"), F.max(self.seq).alias("last"),
+                                  F.max(F.when(F.col(_TRUNC), F.col(self.seq))).alias("truncated"))
+        log = f"{self.root}/log"
+        if self.scd_type == 1:
+            changes.write.mode("overwrite").parquet(f"{log}/{EPOCH}={epoch_id}")
+        else:
+            (changes.withColumn(EPOCH, F.lit(epoch_id).cast("long")).hint("rebalance", BUCKET).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, EPOCH).parquet(log))
+        schema = changes.schema.add(EPOCH, "long")
+        return self.spark.read.schema(schema).parquet(log).where(F.col(EPOCH) == epoch_id), seen.get
+
+    def _with_equal_sequences(self, changed: DataFrame, touched: list[int], seen: dict) -> DataFrame:
         """The changes, compared with logged ones of the same key and sequence: different ones are an error.
 
-        Only the log's row groups within the micro-batch's range of sequences are read.
+        The log has the changes as well. Only its row groups within their range of sequences are read.
         """
-        log = self.spark.read.parquet(f"{self.root}/log").where(
+        log = self.spark.read.schema(changed.schema).parquet(f"{self.root}/log").where(
             F.col(BUCKET).isin(touched) & F.col(self.seq).between(seen["first"], seen["last"]))
-        columns = [c for c in changed.columns if c not in (BUCKET, EPOCH)]
-        equal = self._of_keys(log.select(*columns), changed, [*self.keys, self.seq])
-        return one_per_sequence(changed.select(*columns).unionByName(equal), self.keys, self.seq)
+        return one_per_sequence(self._of_keys(log.drop(BUCKET, EPOCH), changed, [*self.keys, self.seq]), self.keys, self.seq)
 
-    def _latest(self, changed: DataFrame, known: DataFrame | None, touched: list[int], last: Row | None, covered) -> DataFrame:
+    def _latest(self, new: DataFrame, changed: DataFrame, known: DataFrame | None, touched: list[int], last: Row | None, covered) -> DataFrame:
         """The latest change of each changed key, and whether the key was and is in the table."""
         columns = [*self.keys, self.seq, _DEL, *self.payload]
-        latest = latest_changes(changed.select(*columns), self.keys, self.seq, self.payload)
-        state = F.struct(self.seq, _DEL, *self.payload)
-        rows = latest.select(*self.keys, state.alias("_new"), F.lit(None).cast(latest.select(state.alias("s")).schema["s"].dataType).alias("_old"))
+        rows = new.select(*columns, F.lit(None).cast("long").alias(EPOCH))
         if known is not None:
             old = self._of_keys(known.where(F.col(BUCKET).isin(touched)), changed, self.keys)
-            rows = rows.unionByName(old.select(*self.keys, state.alias("_new"), state.alias("_old")))
-        both = rows.groupBy(*self.keys).agg(F.max_by("_new", f"_new.{self.seq}").alias("_new"),
-                                            F.first("_old", ignorenulls=True).alias("_old"))
+            rows = rows.unionByName(old.select(*columns, EPOCH))
+        state = F.struct(self.seq, _DEL, *self.payload)
+        both = rows.groupBy(*self.keys).agg(F.max_by(state, self.seq).alias("_new"), F.max_by(state, EPOCH).alias("_old"))
         same = F.struct(*[F.col(f"_new.{c}") for c in self.payload]).eqNullSafe(F.struct(*[F.col(f"_old.{c}") for c in self.payload]))
         return both.select(*self.keys, "_new.*", self._present("_old.", last and last["covered"]).alias(_BEFORE),
                            self._present("_new.", covered).alias(_AFTER), same.alias(_SAME))
@@ -144,17 +151,18 @@ class IncrementalDimension:
             return _scd2_tracked(changes, self.keys, self.seq, self.payload, self.tracked)
         return _scd2(changes, self.keys, self.seq, self.payload)
 
-    def _counts(self, path: str | None, changed: DataFrame, known: DataFrame | None, last: Row | None, covered) -> tuple:
+    def _changes_of_rows(self) -> list[Column]:
+        return [F.count_if(F.col(_AFTER) & ~(F.col(_BEFORE) & F.col(_SAME))).alias("upserted"),
+                F.count_if(F.col(_BEFORE) & ~F.col(_AFTER)).alias("deleted"), F.count_if(F.col(_AFTER) & ~F.col(_BEFORE)).alias("added")]
+
+    def _counts(self, counted: dict, changed: DataFrame, last: Row | None, base: str | None, merged: int, covered) -> tuple:
         """Keys upserted and deleted by a type 1 update, and the table's rows after it."""
         if self.scd_type == 2:
             return None, None, None
-        upserted = deleted = added = 0
-        if path is not None:
-            upserted, deleted, added = self.spark.read.parquet(path).agg(
-                F.count_if(F.col(_AFTER) & ~(F.col(_BEFORE) & F.col(_SAME))), F.count_if(F.col(_BEFORE) & ~F.col(_AFTER)),
-                F.count_if(F.col(_AFTER) & ~F.col(_BEFORE))).first()
+        upserted, deleted, added = (counted.get(name, 0) for name in ("upserted", "deleted", "added"))
         before = last and last["covered"]
-        if known is not None and covered != before:  # a truncate also removes keys that did not change
+        known = self._rows(last, base, merged) if covered != before else None
+        if known is not None:  # a truncate also removes keys that did not change
             gone = known.where(self._present("", before) & (F.col(self.seq) <= F.lit(covered)))
             deleted += self._of_keys(gone, changed, self.keys, "left_anti").count()
         return upserted, deleted, (last["table_rows"] if last else 0) + added - deleted
@@ -198,8 +206,13 @@ class IncrementalDimension:
         return same
 
     def _read_or_none(self, path: str) -> DataFrame | None:
+        """The table in a folder; the schema of each kind of table is taken from its files once."""
+        kind = path.removeprefix(self.root).split("/")[1]
+        reader = self.spark.read.schema(self._schemas[kind]) if kind in self._schemas else self.spark.read
         try:
-            return self.spark.read.parquet(path)
+            table = reader.parquet(path)
+            self._schemas[kind] = table.schema
+            return table
         except AnalysisException as e:
             if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -209,8 +222,8 @@ class IncrementalDimension:
         updates = self._read_or_none(f"{self.root}/updates")
         return None if updates is None else updates.orderBy(F.desc(EPOCH)).first()
 
-    def _rows(self, last: Row | None, base: str | None, merged: int) -> DataFrame | None:
-        """The rows that each key's newest epoch wrote, up to the last update."""
+    def _versions(self, last: Row | None, base: str | None, merged: int) -> DataFrame | None:
+        """The rows written for each key up to the last update: one for the merged epochs and one for each later one."""
         if last is None:
             return None
         rows = self._read_or_none(f"{self.root}/rows") if last[EPOCH] > merged else None
@@ -220,6 +233,11 @@ class IncrementalDimension:
         if older is not None:
             older = older.withColumn(EPOCH, F.lit(merged))
             rows = older if rows is None else older.unionByName(rows)
+        return rows
+
+    def _rows(self, last: Row | None, base: str | None, merged: int) -> DataFrame | None:
+        """The rows that each key's newest epoch wrote, up to the last update."""
+        rows = self._versions(last, base, merged)
         if rows is None or last[EPOCH] == merged:
             return rows
         newest = rows.groupBy(BUCKET, *[F.col(k).alias(f"_n_{k}") for k in self.keys]).agg(F.max(EPOCH).alias("_newest"))

@@ -164,3 +164,16 @@ def test_updates_are_counted_merged_and_checked(spark, tmp_path):
         dim.apply_batch(feed(spark, FEED[:1]), 3)
     with pytest.raises((CapturedException, PySparkException)):  # differs from a change of the first micro-batch
         dim.apply_batch(feed(spark, [(7, "Other", "Pier 1", "UPDATE", 10, 9)]), 9)
+
+
+def test_an_update_takes_few_jobs(spark, tmp_path):
+    dim = IncrementalDimension(spark, str(tmp_path), ["userId"], "sequenceNum", payload=["name", "city"], delete_when="operation = 'DELETE'",
+                               truncate_when="operation = 'TRUNCATE'")
+    for epoch in range(1, 4):
+        spark.sparkContext.setJobGroup(f"update-{epoch}", "an update")
+        dim.apply_batch(feed(spark, [r for r in FEED if r[5] == epoch]), epoch)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"update-{epoch}")) <= 14
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    dim.apply_batch(feed(spark, []), 4)
+    assert rows(dim.read()) == sorted(CURRENT, key=str)
+    assert [u["table_rows"] for u in dim.updates().orderBy("_epoch").collect()] == [2, 2, 3, 3]
