@@ -166,6 +166,19 @@ def test_line_groups_equal_all_pairs(spark):
     assert len(found) >= 0.95 * len(together)
 
 
+def test_crowded_blocks_lose_no_near_copies(spark):
+    """All lines share the words that the block covers; each has one near copy."""
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    base = [[word() for _ in range(4)] for _ in range(80)]
+    changed = [[*w[:n % 4], word(), *w[n % 4 + 1:]] for n, w in enumerate(base)]
+    documents = spark.createDataFrame([(n, " ".join(["environmental", "manufacturing", *w])) for n, w in enumerate(base + changed)],
+                                      "doc_id BIGINT, text STRING")
+    kept = {r["document"]["doc_id"]: r["kept_text"] for r in line_dedup.without_near_copies(documents, n_blocks=1).collect()}
+    assert all(kept[n] for n in range(80))
+    assert sum(kept[n] == "" for n in range(80, 160)) >= 76
+
+
 def test_very_long_and_repeated_lines(spark):
     rng = random.Random(13)
     long = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000)]
