@@ -179,6 +179,28 @@ def test_crowded_blocks_lose_no_near_copies(spark):
     assert sum(kept[n] == "" for n in range(80, 160)) >= 76
 
 
+def test_comparisons_grow_with_the_lines_not_with_their_square(spark, monkeypatch):
+    """Many edited copies of one line, and many lines of their own into which one passage was pasted."""
+    rng = random.Random(15)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    base, passage = [word() for _ in range(60)], [word() for _ in range(30)]
+    edits = [{n: word() for n in rng.sample(range(60), 6)} for _ in range(400)]
+    copies = [[new.get(n, w) for n, w in enumerate(base)] for new in edits]
+    pasted = [[*(word() for _ in range(rng.randint(15, 40))), *passage] for _ in range(400)]
+    documents = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(copies + pasted)], "doc_id BIGINT, text STRING")
+    compared, links = [], line_dedup._links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_links", counted)
+    kept = {r["document"]["doc_id"]: r["kept_text"] for r in line_dedup.without_near_copies(documents).collect()}
+    assert [n for n in range(400) if kept[n]] == [0]
+    assert all(kept[n] for n in range(400, 800))
+    assert sum(compared) < 20 * 800
+
+
 def test_very_long_and_repeated_lines(spark):
     rng = random.Random(13)
     long = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(30_000)]
